@@ -127,8 +127,8 @@ def _segments_cross(a, b, eps):
     d2 = _cross3(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) / lb
     d3 = _cross3(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"]) / la
     d4 = _cross3(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) / la
-    return ((((d1 > eps) & (d2 < -eps)) | ((d1 < -eps) & (d2 > eps)))
-            & (((d3 > eps) & (d4 < -eps)) | ((d3 < -eps) & (d4 > eps)))).isTrue()
+    return F.coalesce((((d1 > eps) & (d2 < -eps)) | ((d1 < -eps) & (d2 > eps)))
+                      & (((d3 > eps) & (d4 < -eps)) | ((d3 < -eps) & (d4 > eps))), F.lit(False))
 
 
 def _near_edge(e, x, y, eps):
