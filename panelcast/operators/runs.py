@@ -50,7 +50,7 @@ def production_runs(runs: DataFrame) -> DataFrame:
     return runs.join(stages, "run_id").select(
         "experiment", "run_id",
         F.col("sequence_length").try_cast("int").alias("sequence_length"),
-        F.try_to_date(F.col("train_max_date"), F.lit("yyyy-MM-dd")).alias("train_max_date"),
+        F.try_to_date(F.col("train_max_date"), "yyyy-MM-dd").alias("train_max_date"),
         "test_mae", "model_path")
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import forecaster, runs, windows
+from panelcast.operators import features, forecaster, runs, windows
 
 START = dt.date(2023, 1, 1)
 
@@ -19,8 +19,9 @@ def weekly(spark):
 
 @pytest.fixture(scope="module")
 def fitted(weekly):
-    samples, scaler = windows.training_set(weekly, 7)
-    fit, rows = forecaster.fit(samples, scaler, 7)
+    spec = features.Spec(7)
+    samples = features.split_frame(weekly, spec)
+    fit, rows = forecaster.fit(samples, spec)
     return fit, rows, samples
 
 
@@ -68,3 +69,26 @@ def test_stop_point_matches_rule():
     assert runs.stop_point([5, 4, 4, 4.5, 4.2, 3], 3) == 5
     assert runs.stop_point([5, 4, 3], 3) == 3
     assert runs.stop_point([float("nan"), None, 1.0, 2.0], 2) == 2
+
+
+def test_long_window_features_match_arrays(spark, weekly):
+    """Phase sums from running sums equal those taken from the raw window."""
+    spec = features.Spec(60)
+    frame = features.sample_frame(weekly, spec).where(F.col("area") == "2")
+    end = START + dt.timedelta(days=299)
+    target = end + dt.timedelta(days=1)
+    row = frame.where(F.col("day") == target).first()
+    win = windows.latest_window(weekly, 60, end).where(F.col("area") == "2")
+    again = features.frame_from_windows(win, spec).first()
+    assert row["phase_sums"] == pytest.approx(again["phase_sums"])
+    assert row["x_recent"] == again["x_recent"]
+
+
+def test_long_window_model_fits_and_forecasts(spark, weekly):
+    spec = features.Spec(60)
+    fit, rows = forecaster.fit(features.split_frame(weekly, spec), spec)
+    mae, naive = forecaster.test_scores(forecaster.predict_test(fit, rows))
+    assert 0 <= mae < naive
+    end = START + dt.timedelta(days=399)
+    out = forecaster.recursive_forecast(fit, windows.latest_window(weekly, 60, end), 2)
+    assert out.count() == 10
