@@ -8,12 +8,16 @@ own names; the test suite checks the jobs against them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import counts, feed, panel, quality
 from panelcast.sources.tables import read_incidents
 
+log = logging.getLogger("panelcast")
+
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per calendar day of ts and reported area (NULL and '0' are groups)."""
@@ -196,3 +200,17 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the revision feed into the incidents by id and store the current
+    table as a new version; the change counts go to the log."""
+    from panelcast.session import scratch_path
+    from panelcast.sources import store
+    from panelcast.sources.tables import read_revisions
+    current, summary = feed.apply_revisions(read_incidents(spark, data_dir),
+                                            read_revisions(spark, data_dir))
+    table = scratch_path(spark, "incidents_current")
+    store.replace(current, table)
+    log.info("revisions applied: %s", {r["change"]: r["n"] for r in summary.collect()})
+    return store.read(spark, table, current.schema)

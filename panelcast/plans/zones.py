@@ -246,3 +246,55 @@ SELECT g.area, g.community, CAST(len(g.parts) AS INTEGER) AS n_parts,
        (SELECT MAX(p[2]) FROM pp WHERE pp.area = g.area) AS ymax
 FROM g
 """
+
+
+def validate_incidents_into(spark: SparkSession, incidents: DataFrame, boundaries: DataFrame,
+                            table: str) -> tuple[DataFrame, dict]:
+    """Check every incident row once and write it to ``table`` under
+    ``status=clean`` or ``status=quarantine`` (with its reason) in a single
+    pass; the per-reason counts are observed during that write. Returns the
+    quarantined rows and the counts."""
+    from pyspark.sql import Observation
+    flagged = quality.incident_problems(incidents, boundaries)
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    obs = Observation("incident_checks")
+    observed = flagged.withColumn("status", status).observe(
+        obs, F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in quality.INCIDENT_REASONS])
+    store.replace(observed, table, partition_by=["status"])
+    report = obs.get
+    log.info("incident checks: %s", report)
+    version = store.current_version(spark, table)
+    quarantine = spark.read.parquet(f"{version}/status=quarantine") \
+        if store.exists(spark, f"{version}/status=quarantine") else flagged.limit(0)
+    return quarantine.select("id", "ts", "area", "lat", "lon", "reason"), report
+
+
+def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows breaking a rule, each with the first rule it breaks;
+    valid rows go to the clean table beside them."""
+    quarantine, _ = validate_incidents_into(
+        spark, read_incidents(spark, data_dir), read_boundaries(spark, data_dir),
+        scratch_path(spark, "checked_incidents"))
+    return quarantine
+
+
+VALIDATE_INCIDENTS_SQL = """
+SELECT * FROM (
+  SELECT id, ts, area, lat, lon,
+    CASE
+      WHEN ts IS NULL THEN 'no_time'
+      WHEN (lat IS NULL) <> (lon IS NULL) THEN 'half_point'
+      WHEN lat IS NOT NULL AND lon IS NOT NULL
+           AND (TRY_CAST(lat AS DOUBLE) IS NULL OR TRY_CAST(lon AS DOUBLE) IS NULL
+                OR isnan(TRY_CAST(lat AS DOUBLE)) OR isnan(TRY_CAST(lon AS DOUBLE))
+                OR isinf(TRY_CAST(lat AS DOUBLE)) OR isinf(TRY_CAST(lon AS DOUBLE))) THEN 'bad_number'
+      WHEN lat IS NOT NULL AND lon IS NOT NULL
+           AND (abs(TRY_CAST(lat AS DOUBLE)) > 90 OR abs(TRY_CAST(lon AS DOUBLE)) > 180) THEN 'out_of_range'
+      WHEN area IS NOT NULL AND area <> '0'
+           AND area NOT IN (SELECT area_num_1 FROM boundaries) THEN 'unknown_area'
+      WHEN updated_on < ts THEN 'updated_before_event'
+    END AS reason
+  FROM incidents)
+WHERE reason IS NOT NULL
+"""

@@ -104,6 +104,20 @@ def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*sorted(parts))
 
 
+def committed_folders(spark: SparkSession, table: str, prefix: str) -> list[str]:
+    """Sub-folders of ``table`` starting with ``prefix`` whose write
+    committed (they hold a ``_SUCCESS`` marker), in name order."""
+    fs, jpath, jvm = _fs(spark, table)
+    found = []
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
+            if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
+                found.append(f"{table.rstrip('/')}/{name}")
+    return sorted(found)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (scratch tables)."""
     fs, jpath, _ = _fs(spark, path)
