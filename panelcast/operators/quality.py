@@ -74,7 +74,8 @@ def incident_problems(incidents: DataFrame, zone_keys: DataFrame) -> DataFrame:
     return flagged.select(*incidents.columns, reason.alias("reason"))
 
 
-def boundary_problems(zone_rows: DataFrame, parsed: DataFrame) -> DataFrame:
+def boundary_problems(zone_rows: DataFrame, parsed: DataFrame,
+                      cell_size: float | None = None) -> DataFrame:
     """Problems of a zone file, one row per (area, problem[, other]).
 
     ``zone_rows`` is the raw boundaries table; ``parsed`` is the same table
@@ -104,7 +105,7 @@ def boundary_problems(zone_rows: DataFrame, parsed: DataFrame) -> DataFrame:
     ).select("area", F.lit("not_lonlat").alias("problem")).distinct()
     single = dup.unionByName(bad_type).unionByName(not_closed).unionByName(few) \
         .unionByName(not_lonlat).withColumn("other", F.lit(None).cast("string"))
-    return single.unionByName(overlaps(parsed.where(F.col("parts").isNotNull())))
+    return single.unionByName(overlaps(parsed.where(F.col("parts").isNotNull()), cell_size))
 
 
 # Validation works to a tolerance in coordinate units: shared edges that are
@@ -154,12 +155,21 @@ def _probe_points(edges):
                                               ((e["y1"] + e["y2"]) / 2).alias("y"))))
 
 
-def overlaps(parsed: DataFrame, cells_per_side: int = 4,
+# Zone-cell rows up to this count are broadcast in the overlap self-join.
+MAX_BROADCAST_ZONE_CELLS = 200_000
+
+
+def overlaps(parsed: DataFrame, cell_size: float | None = None,
              tolerance: float = OVERLAP_TOLERANCE) -> DataFrame:
-    """Pairs of zones sharing an area greater than zero, both sides listed."""
-    ext = parsed.agg(F.avg(F.greatest(F.col("xmax") - F.col("xmin"),
-                                      F.col("ymax") - F.col("ymin"))).alias("e")).first()
-    cs = (ext["e"] or 1.0) / cells_per_side or 1.0
+    """Pairs of zones sharing an area greater than zero, both sides listed.
+
+    Candidate pairs are zones sharing a grid cell of their bounding boxes
+    (an equi-join on the cell), so only neighbours are ever compared."""
+    if not cell_size:
+        ext = parsed.agg(F.avg(F.greatest(F.col("xmax") - F.col("xmin"),
+                                          F.col("ymax") - F.col("ymin"))).alias("e")).first()
+        cell_size = (ext["e"] or 4.0) / 4
+    cs = cell_size
     cells = parsed.select(
         "area", "edges", "xmin", "xmax", "ymin", "ymax",
         F.explode(F.sequence(F.floor(F.col("xmin") / cs), F.floor(F.col("xmax") / cs))).alias("cx"),
@@ -167,6 +177,8 @@ def overlaps(parsed: DataFrame, cells_per_side: int = 4,
                                             F.floor(F.col("ymax") / cs))))
     a = cells.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns])
     b = cells.select(*[F.col(c).alias(f"b_{c}") for c in cells.columns])
+    if cells.count() <= MAX_BROADCAST_ZONE_CELLS:
+        b = F.broadcast(b)
     pairs = (a.join(b, (F.col("a_cx") == F.col("b_cx")) & (F.col("a_cy") == F.col("b_cy"))
                     & (F.col("a_area") < F.col("b_area")))
              .where((F.col("a_xmin") < F.col("b_xmax")) & (F.col("b_xmin") < F.col("a_xmax"))

@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def fitted_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
         checkpoint_dir(spark)
         p = build_panel(spark, data_dir).checkpoint()
         spec = features.Spec(length)
-        frame = features.split_frame(panel.valid_panel(p), spec)
+        frame = features.split_frame(panel.valid_panel(p), spec).persist(StorageLevel.MEMORY_AND_DISK)
         skipped = [r["area"] for r in windows.skipped_areas(frame).collect()]
         if skipped:
             log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))

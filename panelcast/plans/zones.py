@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import coord_or_null
 from panelcast.operators import feed, quality, spatial
-from panelcast.session import scratch_path
+from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import store
 from panelcast.sources.tables import read_boundaries, read_incidents
 
@@ -27,25 +27,35 @@ class BoundaryError(ValueError):
     """The zone file failed validation; no point is located against it."""
 
 
-def boundary_problems(boundaries: DataFrame) -> DataFrame:
-    parsed = spatial.zones(boundaries, strict=False)
-    return quality.boundary_problems(boundaries, parsed)
+def boundary_problems(boundaries: DataFrame, parsed: DataFrame | None = None,
+                      cell_size: float | None = None) -> DataFrame:
+    if parsed is None:
+        parsed = spatial.zones(boundaries, strict=False)
+    return quality.boundary_problems(boundaries, parsed, cell_size)
 
 
 def checked_zone_index(spark: SparkSession, boundaries: DataFrame,
                        cache_key: tuple | None = None) -> spatial.ZoneIndex:
-    """Validate the zones, then build their grid index (memoized by key)."""
+    """Validate the zones, then build their grid index (memoized by key).
+
+    The zone table is parsed once and checkpointed (it has one row per zone
+    and does not grow with the incidents); validation and the index share
+    that parse and one cell size.
+    """
     key = None
     if cache_key is not None:
         key = (spark.sparkContext.applicationId, *cache_key)
         if key in _INDEXES:
             return _INDEXES[key]
-    problems = boundary_problems(boundaries).limit(20).collect()
+    checkpoint_dir(spark)
+    parsed = spatial.zones(boundaries, strict=False).checkpoint()
+    cell_size = spatial.choose_cell_size(parsed.where(F.col("parts").isNotNull()))
+    problems = boundary_problems(boundaries, parsed, cell_size).limit(20).collect()
     if problems:
         listed = ", ".join(f"{r['area']}:{r['problem']}" + (f"/{r['other']}" if r["other"] else "")
                            for r in problems)
         raise BoundaryError(f"zone file has problems, backfill stopped: {listed}")
-    index = spatial.build_zone_index(spatial.zones(boundaries))
+    index = spatial.build_zone_index(parsed, cell_size)
     if key is not None:
         _INDEXES[key] = index
     return index
