@@ -2,8 +2,8 @@
 
 ``build_panel`` is one lazy plan: scan the four columns the panel needs,
 fill missing areas through the broadcast zone index, count per (day, area)
-with map-side partial aggregation, and join the counts onto a calendar
-generated per area. The calendar bounds come from min/max of the raw
+with map-side partial aggregation, and look each day of a calendar generated
+per area up in that area's counts. The calendar bounds come from min/max of the raw
 timestamp column, so rows that stay without an area still stretch it.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import counts, panel, spatial
 from panelcast.plans.zones import POINTS_SQL, ZONES_SQL, zone_index
-from panelcast.session import scratch_path
+from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import schemas, store
 from panelcast.sources.tables import read_incidents
 
@@ -51,6 +51,15 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir))
 
 
+def shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel computed once and checkpointed, for jobs that read it more
+    than once (an action for the last day, then the query itself). It has
+    days x areas rows, so writing it is cheap, and reading it back cuts the
+    lineage to the incident scan."""
+    checkpoint_dir(spark)
+    return build_panel(spark, data_dir).checkpoint()
+
+
 def store_panel(spark: SparkSession, rows: DataFrame, table: str) -> tuple[DataFrame, int]:
     """Validate a panel and store it as the new version of ``table``.
 
@@ -138,7 +147,7 @@ def trailing_days(spark: SparkSession, data_dir: str, length: int = 365,
                   end: dt.date | None = None) -> DataFrame:
     """The last ``length`` days of the panel up to ``end`` (default: the last
     panel day), area '0' left out."""
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir) if end is None else build_panel(spark, data_dir)
     end = end or panel.last_day(p)
     if end is None:
         return p.limit(0)
@@ -157,7 +166,7 @@ def one_series(spark: SparkSession, data_dir: str, area: str = "25") -> DataFram
 
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as one row per day and one column per area."""
-    return panel.pivot_wide(build_panel(spark, data_dir))
+    return panel.pivot_wide(shared_panel(spark, data_dir))
 
 
 # The backfilled panel in DuckDB SQL: NULL areas take the least zone key (in

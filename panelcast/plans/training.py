@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features, forecaster, panel, runs, windows
-from panelcast.plans.panel import PANEL_CTES, build_panel
+from panelcast.plans.panel import PANEL_CTES, build_panel, shared_panel
 from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import schemas, store
 from panelcast.sources.tables import read_runs
@@ -39,7 +39,8 @@ def samples_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
     entry = _FITS.get(key)
     if entry is None:
         p = build_panel(spark, data_dir)
-        with_split = windows.assign_splits(windows.lookback_windows(panel.valid_panel(p), length))
+        with_split = windows.assign_splits(
+            windows.lookback_windows(panel.valid_panel(p), length)).persist(StorageLevel.MEMORY_AND_DISK)
         skipped = [r["area"] for r in windows.skipped_areas(with_split).collect()]
         if skipped:
             log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))
@@ -58,7 +59,7 @@ def fitted_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
     entry = _FITS.get(key)
     if entry is None:
         checkpoint_dir(spark)
-        p = build_panel(spark, data_dir).checkpoint()
+        p = shared_panel(spark, data_dir)
         spec = features.Spec(length)
         frame = features.split_frame(panel.valid_panel(p), spec).persist(StorageLevel.MEMORY_AND_DISK)
         skipped = [r["area"] for r in windows.skipped_areas(frame).collect()]
@@ -118,21 +119,21 @@ def naive_mae(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
 def latest_window(spark: SparkSession, data_dir: str, length: int = 365,
                   end: dt.date | None = None) -> DataFrame:
     """Each area's last ``length`` values up to the cut-off (default: last day)."""
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir)
     end = end or panel.last_day(p)
     return windows.latest_window(p, length, end)
 
 
 def scale_by_history(spark: SparkSession, data_dir: str, length: int = 365) -> DataFrame:
     """The latest windows scaled by each area's all-history range."""
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir)
     end = panel.last_day(p)
     return windows.scale_by_history(windows.latest_window(p, length, end), panel.area_minmax(p))
 
 
 def stack_series(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
     """Per target day, all areas' windows and targets in numeric area order."""
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir)
     samples = windows.lookback_windows(panel.valid_panel(p), length)
     return windows.stack_series(samples, p, length)
 
@@ -140,7 +141,7 @@ def stack_series(spark: SparkSession, data_dir: str, length: int = 7) -> DataFra
 def recursive_mean_forecast(spark: SparkSession, data_dir: str, length: int = 7,
                             horizon: int = 14) -> DataFrame:
     """Multi-day forecast with the window mean standing in for the model."""
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir)
     end = panel.last_day(p)
     return windows.recursive_mean_forecast(windows.latest_window(p, length, end), horizon)
 
@@ -278,7 +279,7 @@ def forecast_from_run_table(spark: SparkSession, data_dir: str, run_table: str,
     fit = forecaster.load(spark, run["model_path"])
     length, cutoff = int(run["sequence_length"]), run["train_max_date"]
     target = target or cutoff + dt.timedelta(days=horizon)
-    p = build_panel(spark, data_dir)
+    p = shared_panel(spark, data_dir)
     return forecaster.recursive_forecast(
         fit, windows.latest_window(p, length, cutoff), forecaster.horizon_to(cutoff, target))
 
