@@ -56,9 +56,10 @@ def incident_problems(incidents: DataFrame, zone_keys: DataFrame) -> DataFrame:
     """Every incident row with ``reason``: the first rule it breaks, or NULL.
 
     ``zone_keys`` has one column ``area_num_1``; it is the zone table, whose
-    size does not grow with the feed, and is broadcast.
+    size does not grow with the feed, so the planner broadcasts it from its
+    file size (and shuffles it when it is large).
     """
-    keys = F.broadcast(zone_keys.select(F.col("area_num_1").alias("_zone")).distinct())
+    keys = zone_keys.select(F.col("area_num_1").alias("_zone")).distinct()
     lat_v, lon_v = F.col("lat").try_cast("double"), F.col("lon").try_cast("double")
     present = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     flagged = incidents.join(keys, incidents["area"] == keys["_zone"], "left")

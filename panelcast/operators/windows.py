@@ -23,6 +23,9 @@ from panelcast.operators.panel import area_index, valid_panel
 
 log = logging.getLogger("panelcast")
 
+# Series lists up to this many areas are broadcast to the samples.
+MAX_BROADCAST_SERIES = 100_000
+
 TRAIN_SHARE = 0.9
 VAL_SHARE = 0.2
 
@@ -190,7 +193,8 @@ def stack_series(samples: DataFrame, panel: DataFrame, length: int) -> DataFrame
     if check:
         raise UnalignedSeriesError(
             f"day {check[0]['day']} has samples for {check[0]['k']} of {k} areas")
-    per_day = (samples.join(F.broadcast(idx), "area")
+    keyed = F.broadcast(idx) if k <= MAX_BROADCAST_SERIES else idx
+    per_day = (samples.join(keyed, "area")
                .groupBy("day")
                .agg(F.array_sort(F.collect_list(F.struct("area_idx", "area", "x", "y"))).alias("_s")))
     return per_day.select(

@@ -21,8 +21,10 @@ def build_session(master: str = "local[*]", app_name: str = "panelcast",
     """A session with the settings the jobs are tuned for.
 
     AQE stays on so that shuffle partitions coalesce and skewed joins split at
-    run time; the session time zone is UTC so that calendar days never depend
-    on where the job runs (timestamps are read as TIMESTAMP_NTZ anyway).
+    run time; Parquet aggregate pushdown lets min/max of a column (the
+    calendar bounds) come from file footers; the session time zone is UTC so
+    that calendar days never depend on where the job runs (timestamps are
+    read as TIMESTAMP_NTZ anyway).
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -32,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "panelcast",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in conf.items():
