@@ -76,3 +76,31 @@ def test_bad_geometry_type_fails(spark):
                                 "area_num_1 string, community string, geometry string")
     with pytest.raises(Exception, match="Polygon or MultiPolygon"):
         spatial.zones(bad).collect()
+
+
+def write_geojson(path, crs_name):
+    doc = {"type": "FeatureCollection",
+           "crs": {"type": "name", "properties": {"name": crs_name}},
+           "features": [
+               {"type": "Feature", "properties": {"area_num_1": "1", "community": "ONE", "shape_area": 12.5},
+                "geometry": HOLED},
+               {"type": "Feature", "properties": {"area_num_1": "2", "community": "TWO"},
+                "geometry": CONCAVE}]}
+    with open(path, "w") as f:
+        json.dump(doc, f, indent=2)
+
+
+def test_geojson_file_feeds_the_same_join(spark, tmp_dir):
+    import pytest
+    from panelcast.sources.geojson import CoordinateSystemError, read_geojson_boundaries
+    path = f"{tmp_dir}/zones.geojson"
+    write_geojson(path, "urn:ogc:def:crs:OGC:1.3:CRS84")
+    b = read_geojson_boundaries(spark, path)
+    rows = {r["area_num_1"]: r for r in b.collect()}
+    assert rows["1"]["community"] == "ONE" and rows["1"]["shape_area"] == "12.5"
+    index = spatial.build_zone_index(spatial.zones(b))
+    got = {r["id"]: r["area"] for r in spatial.spatial_join(incidents(spark), index, "left").collect()}
+    assert got == {i: p[2] for i, p in enumerate(POINTS)}
+    write_geojson(f"{tmp_dir}/planar.geojson", "urn:ogc:def:crs:EPSG::3435")
+    with pytest.raises(CoordinateSystemError):
+        read_geojson_boundaries(spark, f"{tmp_dir}/planar.geojson")
