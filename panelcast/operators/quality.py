@@ -184,13 +184,28 @@ def overlaps(parsed: DataFrame, cell_size: float | None = None,
                     & (F.col("a_area") < F.col("b_area")))
              .where((F.col("a_xmin") < F.col("b_xmax")) & (F.col("b_xmin") < F.col("a_xmax"))
                     & (F.col("a_ymin") < F.col("b_ymax")) & (F.col("b_ymin") < F.col("a_ymax")))
-             .select("a_area", "a_edges", "b_area", "b_edges")
+             .select("a_area", "a_edges", "b_area", "b_edges",
+                     "a_xmin", "a_xmax", "a_ymin", "a_ymax", "b_xmin", "b_xmax", "b_ymin", "b_ymax")
              .dropDuplicates(["a_area", "b_area"]))
-    ea, eb = F.col("a_edges"), F.col("b_edges")
     eps = F.lit(tolerance)
-    crossing = F.exists(ea, lambda e: F.exists(eb, lambda f: _segments_cross(e, f, eps)))
-    a_in_b = F.exists(_probe_points(ea), lambda p: _clearly_inside(eb, p["x"], p["y"], eps))
-    b_in_a = F.exists(_probe_points(eb), lambda p: _clearly_inside(ea, p["x"], p["y"], eps))
+    # Only edges touching the two boxes' intersection can cross or hold the
+    # other zone's probe points inside the shared area.
+    ix0, ix1 = F.greatest("a_xmin", "b_xmin") - eps, F.least("a_xmax", "b_xmax") + eps
+    iy0, iy1 = F.greatest("a_ymin", "b_ymin") - eps, F.least("a_ymax", "b_ymax") + eps
+
+    def near(edges):
+        return F.filter(edges, lambda e: (F.greatest(e["x1"], e["x2"]) >= ix0)
+                        & (F.least(e["x1"], e["x2"]) <= ix1)
+                        & (F.greatest(e["y1"], e["y2"]) >= iy0)
+                        & (F.least(e["y1"], e["y2"]) <= iy1))
+
+    pairs = pairs.select("a_area", "b_area", near(F.col("a_edges")).alias("na"),
+                         near(F.col("b_edges")).alias("nb"), "a_edges", "b_edges")
+    ea, eb = F.col("a_edges"), F.col("b_edges")
+    na, nb = F.col("na"), F.col("nb")
+    crossing = F.exists(na, lambda e: F.exists(nb, lambda f: _segments_cross(e, f, eps)))
+    a_in_b = F.exists(_probe_points(na), lambda p: _clearly_inside(eb, p["x"], p["y"], eps))
+    b_in_a = F.exists(_probe_points(nb), lambda p: _clearly_inside(ea, p["x"], p["y"], eps))
     same = F.array_sort(F.transform(ea, lambda e: F.struct(e["x1"], e["y1"]))) == \
         F.array_sort(F.transform(eb, lambda e: F.struct(e["x1"], e["y1"])))
     hit = pairs.where(crossing | a_in_b | b_in_a | same)

@@ -104,3 +104,32 @@ def test_geojson_file_feeds_the_same_join(spark, tmp_dir):
     write_geojson(f"{tmp_dir}/planar.geojson", "urn:ogc:def:crs:EPSG::3435")
     with pytest.raises(CoordinateSystemError):
         read_geojson_boundaries(spark, f"{tmp_dir}/planar.geojson")
+
+
+def test_boundary_problems(spark):
+    from panelcast.plans.zones import boundary_problems
+
+    def sq(x0, y0, x1, y1):
+        return {"type": "Polygon", "coordinates": [[[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]]}
+    rows = [
+        ("1", json.dumps(sq(0, 0, 2, 1))),
+        ("2", json.dumps(sq(1, 0, 3, 1))),          # overlaps 1 with no vertex strictly inside
+        ("3", json.dumps(sq(3, 0, 4, 1))),          # shares an edge with 2 only
+        ("4", json.dumps(sq(3, 0, 4, 1))),          # identical to 3
+        ("5", json.dumps({"type": "Point", "coordinates": [0, 0]})),
+        ("6", json.dumps({"type": "Polygon", "coordinates": [[[10, 10], [11, 10], [11, 11], [10, 11]]]})),
+        ("7", json.dumps({"type": "Polygon", "coordinates": [[[20, 20], [21, 20], [20, 20]]]})),
+        ("8", json.dumps(sq(200, 0, 201, 1))),
+        ("9", json.dumps(sq(30, 30, 31, 31))),
+        ("9", json.dumps(sq(40, 40, 41, 41))),
+    ]
+    b = spark.createDataFrame([(k, "Z", g) for k, g in rows],
+                              "area_num_1 string, community string, geometry string")
+    got = {(r["area"], r["problem"], r["other"]) for r in boundary_problems(b).collect()}
+    assert got == {
+        ("1", "overlap", "2"), ("2", "overlap", "1"),
+        ("3", "overlap", "4"), ("4", "overlap", "3"),
+        ("5", "bad_type", None), ("6", "ring_not_closed", None),
+        ("7", "too_few_positions", None), ("8", "not_lonlat", None),
+        ("9", "duplicate_key", None),
+    }
