@@ -214,3 +214,14 @@ def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(current, table)
     log.info("revisions applied: %s", {r["change"]: r["n"] for r in summary.collect()})
     return store.read(spark, table, current.schema)
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per reported area and normalised offense category."""
+    return counts.category_counts(read_incidents(spark, data_dir))
+
+
+CATEGORY_COUNTS_SQL = """
+SELECT area, upper(trim(primary_type)) AS category, COUNT(*) AS n
+FROM incidents GROUP BY ALL
+"""

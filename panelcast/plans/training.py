@@ -207,6 +207,22 @@ def append_forecast(spark: SparkSession, data_dir: str, length: int = 7,
     return history.unionByName(future)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, length: int = 7,
+                      horizon: int = 14) -> DataFrame:
+    """Replay the serving path on the test period: forecast recursively from
+    the day before the first test day and compare every horizon with what
+    happened, beside the naive forecast that holds the last observed value."""
+    entry = fitted_of(spark, data_dir, length)
+    first_test = entry["predictions"].agg(F.min("day").alias("d")).first()["d"]
+    if first_test is None:
+        return spark.createDataFrame([], "horizon int, n_areas bigint, mae double, naive_mae double")
+    cutoff = first_test - dt.timedelta(days=1)
+    p = entry["panel"]
+    start = windows.latest_window(p, length, cutoff)
+    ahead = forecaster.recursive_forecast(entry["fit"], start, horizon)
+    return forecaster.horizon_errors(ahead, start, panel.valid_panel(p))
+
+
 # Runs: training, registering and serving.
 
 def new_run_table(spark: SparkSession, data_dir: str) -> str:

@@ -144,9 +144,10 @@ def replace_scratch_table(spark: SparkSession, df: DataFrame, name: str, locatio
     return spark.table(name)
 
 
-def drop_scratch_table(spark: SparkSession, name: str, location: str) -> None:
+def drop_scratch_table(spark: SparkSession, name: str) -> None:
+    """Drop the scratch table's name; its files stay in the scratch folder
+    for the operator's retention policy."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    store.remove_own(spark, location)
 
 
 def replace_table(spark: SparkSession, data_dir: str, name: str = "located_areas") -> DataFrame:
@@ -174,7 +175,7 @@ def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
         target = scratch_path(spark, "updated_incidents")
         store.replace(updated, target)
     finally:
-        drop_scratch_table(spark, name, location)
+        drop_scratch_table(spark, name)
     return store.read(spark, target, incidents.schema)
 
 

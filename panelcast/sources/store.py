@@ -116,10 +116,3 @@ def committed_folders(spark: SparkSession, table: str, prefix: str) -> list[str]
             if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
                 found.append(f"{table.rstrip('/')}/{name}")
     return sorted(found)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (scratch tables)."""
-    fs, jpath, _ = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
