@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -240,7 +241,6 @@ def train_and_register_into(spark: SparkSession, data_dir: str, run_table: str,
     fit = entry["fit"]
     mae, naive = forecaster.test_scores(entry["predictions"])
     cutoff = panel.last_day(entry["panel"])
-    import uuid
     run_id = uuid.uuid4().hex
     run_dir = f"{run_table.rstrip('/')}_artifacts/{run_id}"
     model_path = forecaster.save(fit, spark, run_dir)
