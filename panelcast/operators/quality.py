@@ -40,12 +40,30 @@ def arrival_lag_profile(incidents: DataFrame, late_days: int = 7) -> DataFrame:
                 F.floor(F.max("lag") / F.lit(MICROS_PER_DAY)).cast("long").alias("max_lag_days")))
 
 
-def approx_distinct_ids(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct ids per reported area; sketches
-    merge partially, so a hot area costs no more than any other."""
-    return incidents.groupBy("area").agg(
+# Groups whose sketch estimate is below this are counted exactly.
+EXACT_DISTINCT_BELOW = 10_000
+
+
+def approx_distinct_ids(incidents: DataFrame, rsd: float = 0.01,
+                        exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """Exact rows and distinct ids per reported area, the ids estimated.
+
+    Every area gets a HyperLogLog++ sketch (merged partially, so a hot area
+    costs no more than any other). A sketch's relative error is large in
+    absolute terms only for big groups, but for a group of a few ids one
+    missed id is already many percent; so areas whose estimate is below
+    ``exact_below`` are counted exactly in a second pass over just their
+    rows, which are few by definition.
+    """
+    est = incidents.groupBy("area").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.approx_count_distinct("id", rsd).cast("long").alias("n_ids"))
+        F.approx_count_distinct("id", rsd).cast("long").alias("n_est"))
+    small = est.where(F.col("n_est") < exact_below).select(F.col("area").alias("_small"))
+    exact = (incidents.join(small, incidents["area"].eqNullSafe(small["_small"]), "left_semi")
+             .groupBy("area").agg(F.countDistinct("id").cast("long").alias("n_exact")))
+    joined = est.join(exact, est["area"].eqNullSafe(exact["area"]), "left")
+    return joined.select(est["area"], "n_rows",
+                         F.coalesce(F.col("n_exact"), F.col("n_est")).alias("n_ids"))
 
 
 INCIDENT_REASONS = ("no_time", "half_point", "bad_number", "out_of_range",
