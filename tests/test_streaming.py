@@ -59,7 +59,12 @@ def test_incremental_panel_equals_batch_panel(spark, sf001, arrival_files, tmp_d
     land(arrival_files[1:], source)
     final = feed.incremental_panel(spark, source, index, sink, ckpt, max_files_per_trigger=1)
     assert len(store.committed_folders(spark, sink, "batch=")) == 3
-    assert rows_of_spark(final) == rows_of_spark(panel_jobs.build_panel(spark, sf001))
+    want = rows_of_spark(panel_jobs.build_panel(spark, sf001))
+    assert rows_of_spark(final) == want
+    snapshot = feed.compact(spark, sink)
+    assert snapshot.endswith("snapshot=000000000002")
+    assert feed.pending_deltas(spark, sink) == 0
+    assert rows_of_spark(feed.read_delta_panel(spark, sink)) == want
 
 
 def test_backfilled_stream_keeps_every_row_once(spark, sf001, arrival_files, tmp_dir):
