@@ -146,6 +146,10 @@ def new_run_row(spark: SparkSession, earlier: DataFrame, experiment: str,
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     logged_at = max(now, taken) if taken else now
     rid = run_id or uuid.uuid4().hex
+    while earlier.where(F.col("run_id") == rid).limit(1).count():
+        if run_id:
+            raise ValueError(f"run id {run_id} is already in the run table")
+        rid = uuid.uuid4().hex
     if isinstance(train_max_date, dt.date):
         train_max_date = train_max_date.isoformat()
     row = (rid, experiment, logged_at, "FINISHED",
