@@ -2,8 +2,8 @@
 
 ``panel(day DATE, area STRING, n BIGINT)`` has one row per calendar day and
 area. It is built from sparse counts by generating each area's calendar with
-``sequence`` and looking each day up in that area's counts, so its size is
-days x areas whatever the number of incidents. Everything here is keyed by (day, area) or by area;
+``sequence`` and left-joining the counts on (day, area), so its size is days
+x areas whatever the number of incidents. Everything here is keyed by (day, area) or by area;
 the window operators partition by area, and a series holds one row per
 calendar day, so no task ever holds more than one calendar's worth of rows.
 """
@@ -49,22 +49,19 @@ def densify(counts: DataFrame, bounds: tuple[dt.date, dt.date] | None = None) ->
     NULL-area counts are dropped. Running it on its own output changes
     nothing.
 
-    One pass over the counts: they are folded per area into a day-to-count
-    map (at most one entry per calendar day, however many incidents there
-    were), and each area's calendar is generated from that row, so the
-    incidents are scanned once and no join is needed.
+    The counts are read twice (for the area list and for the join), so pass
+    them materialised, e.g. checkpointed: they have at most one row per
+    (day, area), however many incidents there were. The calendar grid is
+    generated per area and left-joined to the counts on (day, area).
     """
     if bounds is None:
         bounds = count_bounds(counts)
     known = counts.where(F.col("area").isNotNull())
     if bounds is None:
         return known.select("day", "area", F.col("n").cast("long"))
-    lo, hi = bounds
-    per_area = known.groupBy("area").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", F.col("n").cast("long")))).alias("_n"))
-    days = per_area.select("area", "_n", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
-    return days.select("day", "area",
-                       F.coalesce(F.element_at("_n", F.col("day")), F.lit(0)).cast("long").alias("n"))
+    grid = calendar_grid(known.select("area").distinct(), *bounds)
+    return (grid.join(known, ["day", "area"], "left")
+            .select("day", "area", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
 def valid_panel(panel: DataFrame) -> DataFrame:

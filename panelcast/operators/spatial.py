@@ -108,7 +108,10 @@ def choose_cell_size(zone_df: DataFrame) -> float:
 
 
 def build_zone_index(zone_df: DataFrame, cell_size: float | None = None) -> ZoneIndex:
-    """Build the grid index of ``zones(...)`` output."""
+    """Build the grid index of ``zones(...)`` output (needs the session's
+    checkpoint folder)."""
+    from panelcast.session import checkpoint_dir
+    checkpoint_dir(zone_df.sparkSession)
     cs = float(cell_size) if cell_size else choose_cell_size(zone_df)
     boxes = _part_boxes(zone_df)
     cells = (
@@ -136,6 +139,9 @@ def build_zone_index(zone_df: DataFrame, cell_size: float | None = None) -> Zone
         .groupBy("cx", "cy")
         .agg(F.collect_list("zone").alias("zones"))
     )
+    # Materialised once (one row per occupied cell) so that every join that
+    # broadcasts it reads the finished index instead of parsing zones again.
+    candidates = candidates.checkpoint()
     n_cells = candidates.count()
     return ZoneIndex(candidates, cs, n_cells)
 

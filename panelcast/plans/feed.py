@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import counts, feed, panel, quality
+from panelcast.session import checkpoint_dir
 from panelcast.sources.tables import read_incidents
 
 log = logging.getLogger("panelcast")
@@ -66,7 +67,8 @@ def calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily counts per reported (not backfilled) area."""
-    daily = counts.daily_counts(read_incidents(spark, data_dir))
+    checkpoint_dir(spark)
+    daily = counts.daily_counts(read_incidents(spark, data_dir)).checkpoint()
     return panel.densify(daily)
 
 

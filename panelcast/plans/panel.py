@@ -1,9 +1,9 @@
 """Jobs that build, store and read the daily panel.
 
-``build_panel`` is one lazy plan: scan the four columns the panel needs,
-fill missing areas through the broadcast zone index, count per (day, area)
-with map-side partial aggregation, and look each day of a calendar generated
-per area up in that area's counts. The calendar bounds come from min/max of the raw
+``build_panel`` scans the four columns the panel needs, fills missing areas
+through the broadcast zone index and counts per (day, area) with map-side
+partial aggregation; those sparse counts are checkpointed, and a calendar
+generated per area is left-joined to them. The calendar bounds come from min/max of the raw
 timestamp column, so rows that stay without an area still stretch it.
 """
 
@@ -42,7 +42,10 @@ def panel_from(incidents: DataFrame, index: spatial.ZoneIndex) -> DataFrame:
     """Backfilled, counted and densified panel of an incident DataFrame."""
     slim = incidents.select(*PANEL_COLUMNS)
     filled = spatial.backfill_areas(slim, index)
-    daily = counts.daily_counts(filled)
+    # The sparse counts (at most days x areas rows) are checkpointed so that
+    # the incidents are scanned and located once, not once per use.
+    checkpoint_dir(incidents.sparkSession)
+    daily = counts.daily_counts(filled).checkpoint()
     return panel.densify(daily, incident_bounds(slim))
 
 
