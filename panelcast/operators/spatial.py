@@ -172,8 +172,7 @@ def locate(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
     ordered = F.transform(F.array_sort(hits),
                           lambda z: F.struct(z["area"].alias("area"),
                                              z["community"].alias("community")))
-    cols = [c for c in points.columns]
-    return joined.select(*cols, ordered.alias(out))
+    return joined.select(*points.columns, ordered.alias(out))
 
 
 def point_columns(df: DataFrame, lat: str = "lat", lon: str = "lon") -> tuple[Column, Column]:
