@@ -62,7 +62,10 @@ def checked_zone_index(spark: SparkSession, boundaries: DataFrame,
 
 
 def zone_index(spark: SparkSession, data_dir: str) -> spatial.ZoneIndex:
-    return checked_zone_index(spark, read_boundaries(spark, data_dir), ("dir", data_dir))
+    """The checked zone index of a folder, rebuilt when its zone file changes."""
+    from panelcast.sources.tables import table_path
+    stamp = store.fingerprint(spark, table_path(data_dir, "boundaries"))
+    return checked_zone_index(spark, read_boundaries(spark, data_dir), ("dir", data_dir, stamp))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,18 @@ def committed_folders(spark: SparkSession, table: str, prefix: str) -> list[str]
             if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
                 found.append(f"{table.rstrip('/')}/{name}")
     return sorted(found)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(size, modification time) of every file under ``path``, to tell
+    whether an input changed since it was last read."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return ()
+    found = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(found))
+
