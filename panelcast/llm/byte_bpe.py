@@ -11,6 +11,7 @@ a fixed number of words.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,6 +147,10 @@ class ByteBpe:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def load(path: str) -> ByteBpe:
     with open(path, encoding="utf-8") as file:
         return ByteBpe(file.read())
@@ -184,10 +189,11 @@ def decode(encoded: DataFrame, bpe: ByteBpe, id_col: str = "doc_id") -> DataFram
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, text string")
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Number of ids and digests of the ids and of the text decoded from them,
-    per row of the documents table."""
-    bpe = load(tokenizer)
+    per row of the documents table. The tokenizer file defaults to
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    bpe = load(tokenizer or default_tokenizer())
     both = decode(encode(read_parquet(spark, table_path(data_dir, "documents")), bpe), bpe)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -13,6 +13,7 @@ Spark can write to; a lost executor's shards are written again.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -228,8 +229,11 @@ def read_back(shards: DataFrame) -> DataFrame:
         "id", (F.col("before") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def stored_documents(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
-    """Write the documents table as token files and list what they hold."""
+def stored_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents table as token files and list what they hold. The
+    tokenizer file defaults to ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_parquet(spark, table_path(data_dir, "documents"))
     shards = write_shards(docs, scratch_path(spark, "token-files"), tokenizer, end_id=1)
     return read_back(shards).withColumnRenamed("id", "doc_id")

@@ -32,6 +32,8 @@ MARKER = b"\n0123456789-window-start-"
 WINDOW, LEVEL, MIN_MATCH = 8, 3, 6
 #: Strings per dictionary.
 ENTRIES = 400
+#: Scores from here on count as toxic.
+THRESHOLD = 0.3
 
 
 class WordUse:
@@ -165,7 +167,7 @@ def held_out(doc_id) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def scored_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def scored_documents(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Toxicity of every row of the documents table, by a model that has seen
     no held-out label."""
     docs, labels = (read_parquet(spark, table_path(data_dir, t)) for t in ("documents", "labels"))
