@@ -28,6 +28,15 @@ def month_start(day: Column) -> Column:
 GRAINS = {"day": lambda d: d, "week": week_start, "month": month_start}
 
 
+#: Decimal text; Spark's own cast also takes suffixes such as in ``1.5d``.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_or_null(text: Column) -> Column:
+    """Decimal text to DOUBLE, anything else to NULL."""
+    return F.when(text.cast("string").rlike(DECIMAL), text.try_cast("double"))
+
+
 def coord_or_null(text: str | Column) -> Column:
     """Coordinate text to DOUBLE for locating: NULL, 'NaN', infinite or
     unparseable text gives NULL, meaning "no point"."""
@@ -41,9 +50,10 @@ def coord_strict(text: str | Column) -> Column:
     'NaN' fails the job (NULL stays NULL)."""
     c = F.col(text) if isinstance(text, str) else text
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(
-        F.when(c.try_cast("double").isNull(),
-               F.raise_error(F.concat(F.lit("not a coordinate: "), c)).cast("double"))
-        .otherwise(c.try_cast("double")))
+        F.when(c.cast("string") == "NaN", F.lit(float("nan")))
+        .when(decimal_or_null(c).isNull(),
+              F.raise_error(F.concat(F.lit("not a coordinate: "), c)).cast("double"))
+        .otherwise(decimal_or_null(c)))
 
 
 def numeric_key_order(key: str | Column) -> Column:

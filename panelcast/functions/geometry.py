@@ -23,7 +23,7 @@ GEOMETRY_HEAD = "type STRING, coordinates STRING"
 
 def parse_geometry(text: Column) -> Column:
     """GeoJSON geometry text to ``STRUCT<type, parts>``; ``parts`` is NULL for
-    any type other than Polygon and MultiPolygon."""
+    any type other than Polygon and MultiPolygon and for unreadable coordinates."""
     head = F.from_json(text, GEOMETRY_HEAD)
     gtype = head["type"]
     coords = head["coordinates"]
@@ -31,7 +31,10 @@ def parse_geometry(text: Column) -> Column:
         F.when(gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON_TYPE))
         .when(gtype == "Polygon", F.array(F.from_json(coords, POLYGON_TYPE)))
     )
-    return F.struct(gtype.alias("type"), parts.alias("parts"))
+    position = lambda p: p.isNotNull() & (F.size(p) >= 2) & F.forall(p, lambda v: v.isNotNull())
+    ring = lambda r: r.isNotNull() & F.forall(r, position)
+    readable = F.forall(parts, lambda part: part.isNotNull() & F.forall(part, ring))
+    return F.struct(gtype.alias("type"), F.when(readable, parts).alias("parts"))
 
 
 def ring_edges(ring: Column) -> Column:

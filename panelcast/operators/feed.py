@@ -62,7 +62,7 @@ def apply_revisions(incidents: DataFrame, revisions: DataFrame) -> tuple[DataFra
     one row per kind.
     """
     base = incidents.select(*REVISED_COLUMNS).withColumn("change", F.lit("upsert"))
-    feed = revisions.select(*REVISED_COLUMNS, "change")
+    feed = revisions.select(*REVISED_COLUMNS, "change").distinct()
     versions = base.unionByName(feed).withColumn(
         "is_delete", F.col("change") == "delete")
     newest = latest_versions(versions.drop("change"), prefer=[F.col("is_delete")])
@@ -74,7 +74,7 @@ def apply_revisions(incidents: DataFrame, revisions: DataFrame) -> tuple[DataFra
                .join(before, "id", "left"))
     existed = F.col("existed").isNotNull()
     changed = F.col("new_version") > F.col("old_version")
-    stale = (revisions.join(before, "id", "inner")
+    stale = (feed.join(before, "id", "inner")
              .where(F.col("updated_on") < F.col("old_version")))
     kinds = outcome.select(
         F.when(~existed & ~F.col("is_delete"), "inserted")

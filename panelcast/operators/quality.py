@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import finite
+from panelcast.functions.columns import decimal_or_null, finite
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -40,30 +40,16 @@ def arrival_lag_profile(incidents: DataFrame, late_days: int = 7) -> DataFrame:
                 F.floor(F.max("lag") / F.lit(MICROS_PER_DAY)).cast("long").alias("max_lag_days")))
 
 
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 10_000
+def approx_distinct_ids(incidents: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Exact rows and an estimate of the distinct ids per reported area.
 
-
-def approx_distinct_ids(incidents: DataFrame, rsd: float = 0.01,
-                        exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Exact rows and distinct ids per reported area, the ids estimated.
-
-    Every area gets a HyperLogLog++ sketch (merged partially, so a hot area
-    costs no more than any other). A sketch's relative error is large in
-    absolute terms only for big groups, but for a group of a few ids one
-    missed id is already many percent; so areas whose estimate is below
-    ``exact_below`` are counted exactly in a second pass over just their
-    rows, which are few by definition.
+    One sketch per area, merged partially, so a hot area costs no more than any
+    other. At 2**14 buckets its standard error is below one percent, and small
+    groups are close to exact.
     """
-    est = incidents.groupBy("area").agg(
+    return incidents.groupBy("area").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.approx_count_distinct("id", rsd).cast("long").alias("n_est"))
-    small = est.where(F.col("n_est") < exact_below).select(F.col("area").alias("_small"))
-    exact = (incidents.join(small, incidents["area"].eqNullSafe(small["_small"]), "left_semi")
-             .groupBy("area").agg(F.countDistinct("id").cast("long").alias("n_exact")))
-    joined = est.join(exact, est["area"].eqNullSafe(exact["area"]), "left")
-    return joined.select(est["area"], "n_rows",
-                         F.coalesce(F.col("n_exact"), F.col("n_est")).alias("n_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(log2_size))).cast("long").alias("n_ids"))
 
 
 INCIDENT_REASONS = ("no_time", "half_point", "bad_number", "out_of_range",
@@ -78,7 +64,7 @@ def incident_problems(incidents: DataFrame, zone_keys: DataFrame) -> DataFrame:
     file size (and shuffles it when it is large).
     """
     keys = zone_keys.select(F.col("area_num_1").alias("_zone")).distinct()
-    lat_v, lon_v = F.col("lat").try_cast("double"), F.col("lon").try_cast("double")
+    lat_v, lon_v = decimal_or_null(F.col("lat")), decimal_or_null(F.col("lon"))
     present = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     flagged = incidents.join(keys, incidents["area"] == keys["_zone"], "left")
     reason = (

@@ -93,7 +93,7 @@ def early_stop(history: DataFrame, patience: int = 5) -> DataFrame:
     improves when its loss is below it; the wait is the number of iterations
     since the last improvement. Each run's window holds one row per iteration.
     """
-    usable = F.when(F.col("val_loss").isNotNull() & ~F.isnan("val_loss"), F.col("val_loss"))
+    usable = F.when(F.col("val_loss") < float("inf"), F.col("val_loss"))  # NaN sorts above infinity
     per_iter = history.groupBy("run_id", "iteration").agg(F.min(usable).alias("v"))
     order = Window.partitionBy("run_id").orderBy("iteration")
     before = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,15 +1,17 @@
 """Jobs that build, store and read the daily panel.
 
-``build_panel`` scans the four columns the panel needs, fills missing areas
-through the broadcast zone index and counts per (day, area) with map-side
-partial aggregation; those sparse counts are checkpointed, and a calendar
-generated per area is left-joined to them. The calendar bounds come from min/max of the raw
-timestamp column, so rows that stay without an area still stretch it.
+A build scans the four columns the panel needs, fills missing areas through the
+zone index and counts per (day, area) with map-side partial aggregation; those
+sparse counts are checkpointed, and a calendar generated per area is
+left-joined to them. The calendar runs from the first to the last counted day,
+rows that stay without an area included. The result is stored once per state
+of the inputs, and every job here reads it from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import counts, panel, spatial
 from panelcast.plans.zones import POINTS_SQL, ZONES_SQL, zone_index
-from panelcast.session import checkpoint_dir, scratch_path
+from panelcast.session import checkpoint_dir, scratch_path, shared_path
 from panelcast.sources import schemas, store
-from panelcast.sources.tables import read_incidents
+from panelcast.sources.tables import read_incidents, read_revisions, table_path
 
 log = logging.getLogger("panelcast")
 
@@ -31,13 +33,6 @@ class PanelError(ValueError):
     """A panel failed validation and was not stored."""
 
 
-def incident_bounds(incidents: DataFrame) -> tuple[dt.date, dt.date] | None:
-    row = counts.date_bounds(incidents).first()
-    if row is None or row["first_day"] is None:
-        return None
-    return row["first_day"], row["last_day"]
-
-
 def panel_from(incidents: DataFrame, index: spatial.ZoneIndex) -> DataFrame:
     """Backfilled, counted and densified panel of an incident DataFrame."""
     slim = incidents.select(*PANEL_COLUMNS)
@@ -46,21 +41,29 @@ def panel_from(incidents: DataFrame, index: spatial.ZoneIndex) -> DataFrame:
     # the incidents are scanned and located once, not once per use.
     checkpoint_dir(incidents.sparkSession)
     daily = counts.daily_counts(filled).checkpoint()
-    return panel.densify(daily, incident_bounds(slim))
+    bounds = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    return panel.densify(daily, None if bounds["first"] is None else tuple(bounds))
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the incidents in ``data_dir`` (not stored)."""
-    return panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir))
+def panel_table(spark: SparkSession, data_dir: str) -> str:
+    """Where the panel of the inputs as they are now is stored. The name holds a
+    digest of both tables' files, their sizes and times, so a changed input has
+    another table and panels of different inputs never mix."""
+    inputs = [store.fingerprint(spark, table_path(data_dir, t)) for t in ("incidents", "boundaries")]
+    return shared_path(spark, f"daily-panel/{hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]}")
 
 
-def shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel computed once and checkpointed, for jobs that read it more
-    than once (an action for the last day, then the query itself). It has
-    days x areas rows, so writing it is cheap, and reading it back cuts the
-    lineage to the incident scan."""
-    checkpoint_dir(spark)
-    return build_panel(spark, data_dir).checkpoint()
+def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily panel, built first if these inputs have none yet.
+
+    Later calls, also of other sessions, read the stored rows and never the
+    incidents. A version counts only when it is complete, so a build that was
+    stopped is done again. Tables of earlier inputs are left for the operator's
+    retention policy."""
+    table = panel_table(spark, data_dir)
+    if store.current_version(spark, table) is None:
+        store_panel(spark, panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir)), table)
+    return store.read(spark, table, schemas.PANEL)
 
 
 def store_panel(spark: SparkSession, rows: DataFrame, table: str) -> tuple[DataFrame, int]:
@@ -91,8 +94,30 @@ def store_panel(spark: SparkSession, rows: DataFrame, table: str) -> tuple[DataF
 def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw incidents to the stored gap-free panel (backfill, count, densify,
     validate, replace atomically), read back."""
-    stored, _ = store_panel(spark, build_panel(spark, data_dir), scratch_path(spark, "panel"))
-    return stored
+    table = panel_table(spark, data_dir)
+    rows = panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir))
+    return store_panel(spark, rows, table)[0]
+
+
+def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily panel after corrections, moves between areas and deletions.
+
+    Of each incident number only the newest version counts, and it counts once,
+    however often it was delivered. A deletion wins over other versions of the
+    same time; among different versions of one time the latest day wins, then
+    the least area. The panel is stored and read back."""
+    columns = ["id", "updated_on", *PANEL_COLUMNS]
+    versions = (read_incidents(spark, data_dir).select(*columns, F.lit(False).alias("gone"))
+                .unionByName(read_revisions(spark, data_dir).select(*columns, (F.col("change") == "delete").alias("gone"))))
+    filled = spatial.backfill_areas(versions, zone_index(spark, data_dir))
+    newest = (filled.groupBy("id", "updated_on", "gone", F.to_date("ts").alias("day")).agg(F.min("area").alias("area"))
+              .groupBy("id").agg(F.max(F.struct("updated_on", "gone", "day", "area")).alias("v")).select("v.*"))
+    checkpoint_dir(spark)
+    daily = (newest.where(~F.col("gone") & F.col("day").isNotNull()).groupBy("day", "area")
+             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    bounds = daily.agg(F.min("day"), F.max("day")).first()
+    rows = panel.densify(daily, None if bounds[0] is None else tuple(bounds))
+    return store_panel(spark, rows, scratch_path(spark, "revised-panel"))[0]
 
 
 def write_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +175,7 @@ def trailing_days(spark: SparkSession, data_dir: str, length: int = 365,
                   end: dt.date | None = None) -> DataFrame:
     """The last ``length`` days of the panel up to ``end`` (default: the last
     panel day), area '0' left out."""
-    p = shared_panel(spark, data_dir) if end is None else build_panel(spark, data_dir)
+    p = build_panel(spark, data_dir) if end is None else build_panel(spark, data_dir)
     end = end or panel.last_day(p)
     if end is None:
         return p.limit(0)
@@ -169,7 +194,7 @@ def one_series(spark: SparkSession, data_dir: str, area: str = "25") -> DataFram
 
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as one row per day and one column per area."""
-    return panel.pivot_wide(shared_panel(spark, data_dir))
+    return panel.pivot_wide(build_panel(spark, data_dir))
 
 
 # The backfilled panel in DuckDB SQL: NULL areas take the least zone key (in

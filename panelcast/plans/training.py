@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features, forecaster, panel, runs, windows
-from panelcast.plans.panel import PANEL_CTES, build_panel, shared_panel
+from panelcast.plans.panel import PANEL_CTES, build_panel, panel_table
 from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import store
 from panelcast.sources.tables import read_runs
@@ -31,7 +31,7 @@ _FITS: dict[tuple, dict] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, length: int) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, length)
+    return (spark.sparkContext.applicationId, panel_table(spark, data_dir), length)
 
 
 def samples_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
@@ -54,21 +54,24 @@ def samples_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
 
 
 def fitted_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
-    """The fitted model of a folder and look-back, with its feature rows,
-    test predictions and the (checkpointed) panel it was fitted on."""
+    """The fitted model of a folder and look-back, with its split
+    sizes, test predictions and the stored panel it was fitted on."""
     key = (*_key(spark, data_dir, length), "fit")
     entry = _FITS.get(key)
     if entry is None:
         checkpoint_dir(spark)
-        p = shared_panel(spark, data_dir)
+        p = build_panel(spark, data_dir)
         spec = features.Spec(length)
         frame = features.split_frame(panel.valid_panel(p), spec).persist(StorageLevel.MEMORY_AND_DISK)
         skipped = [r["area"] for r in windows.skipped_areas(frame).collect()]
         if skipped:
             log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))
         fit, rows = forecaster.fit(frame, spec)
-        entry = {"panel": p, "fit": fit, "rows": rows,
-                 "predictions": forecaster.predict_test(fit, rows)}
+        sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+        entry = {"panel": p, "fit": fit, "sizes": sizes,
+                 "predictions": forecaster.predict_test(fit, rows).checkpoint()}
+        rows.unpersist()
+        frame.unpersist()
         _FITS[key] = entry
     return entry
 
@@ -120,21 +123,21 @@ def naive_mae(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
 def latest_window(spark: SparkSession, data_dir: str, length: int = 365,
                   end: dt.date | None = None) -> DataFrame:
     """Each area's last ``length`` values up to the cut-off (default: last day)."""
-    p = shared_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     end = end or panel.last_day(p)
     return windows.latest_window(p, length, end)
 
 
 def scale_by_history(spark: SparkSession, data_dir: str, length: int = 365) -> DataFrame:
     """The latest windows scaled by each area's all-history range."""
-    p = shared_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     end = panel.last_day(p)
     return windows.scale_by_history(windows.latest_window(p, length, end), panel.area_minmax(p))
 
 
 def stack_series(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
     """Per target day, all areas' windows and targets in numeric area order."""
-    p = shared_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     samples = windows.lookback_windows(panel.valid_panel(p), length)
     return windows.stack_series(samples, p, length)
 
@@ -142,7 +145,7 @@ def stack_series(spark: SparkSession, data_dir: str, length: int = 7) -> DataFra
 def recursive_mean_forecast(spark: SparkSession, data_dir: str, length: int = 7,
                             horizon: int = 14) -> DataFrame:
     """Multi-day forecast with the window mean standing in for the model."""
-    p = shared_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     end = panel.last_day(p)
     return windows.recursive_mean_forecast(windows.latest_window(p, length, end), horizon)
 
@@ -155,8 +158,7 @@ def fit_forecaster(spark: SparkSession, data_dir: str, length: int = 7) -> DataF
     entry = fitted_of(spark, data_dir, length)
     fit = entry["fit"]
     forecaster.save(fit, spark, scratch_path(spark, "model"))
-    sizes = {r["split"]: r["n"] for r in entry["rows"].groupBy("split")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = entry["sizes"]
     mae, naive = forecaster.test_scores(entry["predictions"])
     row = (sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0),
            fit.n_iterations, mae, naive)
@@ -295,7 +297,7 @@ def forecast_from_run_table(spark: SparkSession, data_dir: str, run_table: str,
     fit = forecaster.load(spark, run["model_path"])
     length, cutoff = int(run["sequence_length"]), run["train_max_date"]
     target = target or cutoff + dt.timedelta(days=horizon)
-    p = shared_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     return forecaster.recursive_forecast(
         fit, windows.latest_window(p, length, cutoff), forecaster.horizon_to(cutoff, target))
 

@@ -35,37 +35,40 @@ def boundary_problems(boundaries: DataFrame, parsed: DataFrame | None = None,
 
 
 def checked_zone_index(spark: SparkSession, boundaries: DataFrame,
-                       cache_key: tuple | None = None) -> spatial.ZoneIndex:
+                       cache_key: tuple | None = None, strict: bool = True) -> spatial.ZoneIndex:
     """Validate the zones, then build their grid index (memoized by key).
 
+    Without ``strict`` the zones are taken as they are: joins have a defined
+    result for overlapping zones, and a zone without a region holds no point.
+
     The zone table is parsed once and checkpointed (it has one row per zone
     and does not grow with the incidents); validation and the index share
     that parse and one cell size.
     """
     key = None
     if cache_key is not None:
-        key = (spark.sparkContext.applicationId, *cache_key)
+        key = (spark.sparkContext.applicationId, strict, *cache_key)
         if key in _INDEXES:
             return _INDEXES[key]
     checkpoint_dir(spark)
     parsed = spatial.zones(boundaries, strict=False).checkpoint()
     cell_size = spatial.choose_cell_size(parsed.where(F.col("parts").isNotNull()))
-    problems = boundary_problems(boundaries, parsed, cell_size).limit(20).collect()
+    problems = boundary_problems(boundaries, parsed, cell_size).limit(20).collect() if strict else []
     if problems:
         listed = ", ".join(f"{r['area']}:{r['problem']}" + (f"/{r['other']}" if r["other"] else "")
                            for r in problems)
         raise BoundaryError(f"zone file has problems, backfill stopped: {listed}")
-    index = spatial.build_zone_index(parsed, cell_size)
+    index = spatial.build_zone_index(parsed.where(F.col("parts").isNotNull()), cell_size)
     if key is not None:
         _INDEXES[key] = index
     return index
 
 
-def zone_index(spark: SparkSession, data_dir: str) -> spatial.ZoneIndex:
-    """The checked zone index of a folder, rebuilt when its zone file changes."""
+def zone_index(spark: SparkSession, data_dir: str, strict: bool = True) -> spatial.ZoneIndex:
+    """The zone index of a folder, rebuilt when its zone file changes."""
     from panelcast.sources.tables import table_path
     stamp = store.fingerprint(spark, table_path(data_dir, "boundaries"))
-    return checked_zone_index(spark, read_boundaries(spark, data_dir), ("dir", data_dir, stamp))
+    return checked_zone_index(spark, read_boundaries(spark, data_dir), ("dir", data_dir, stamp), strict)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +88,13 @@ def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def spatial_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents without an area with the zone strictly holding their point,
     or area NULL when none does."""
-    return spatial.spatial_join(read_incidents(spark, data_dir), zone_index(spark, data_dir), "left")
+    return spatial.spatial_join(read_incidents(spark, data_dir), zone_index(spark, data_dir, strict=False), "left")
 
 
 def spatial_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents without an area that lie strictly inside a zone, with the
     zone's number and name."""
-    return spatial.spatial_join(read_incidents(spark, data_dir), zone_index(spark, data_dir), "inner")
+    return spatial.spatial_join(read_incidents(spark, data_dir), zone_index(spark, data_dir, strict=False), "inner")
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +134,12 @@ def backfill_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlocated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents still without an area after the backfill, with the reason."""
-    return spatial.unlocated(read_incidents(spark, data_dir), zone_index(spark, data_dir))
+    return spatial.unlocated(read_incidents(spark, data_dir), zone_index(spark, data_dir, strict=False))
 
 
 def area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents whose reported area differs from the zone holding the point."""
-    return spatial.area_conflicts(read_incidents(spark, data_dir), zone_index(spark, data_dir))
+    return spatial.area_conflicts(read_incidents(spark, data_dir), zone_index(spark, data_dir, strict=False))
 
 
 def replace_scratch_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:

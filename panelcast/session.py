@@ -17,26 +17,28 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "panelcast",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE stays on so that shuffle partitions coalesce and skewed joins split at
-    run time; Parquet aggregate pushdown lets min/max of a column (the
-    calendar bounds) come from file footers; the session time zone is UTC so
-    that calendar days never depend on where the job runs (timestamps are
-    read as TIMESTAMP_NTZ anyway).
+    run time; the session time zone is UTC so that calendar days never depend
+    on where the job runs (timestamps are read as TIMESTAMP_NTZ anyway). A
+    local session gets 8 shuffle partitions; on a cluster the number stays as
+    configured there unless it is given.
     """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
@@ -65,6 +67,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A path that later sessions with the same ``spark.checkpoint.dir`` find
+    again. Without that setting it lasts as long as the session's own folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/panelcast/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/panelcast/{name}-{uuid.uuid4().hex[:12]}"

@@ -71,17 +71,22 @@ def test_stop_point_matches_rule():
     assert runs.stop_point([float("nan"), None, 1.0, 2.0], 2) == 2
 
 
-def test_long_window_features_match_arrays(spark, weekly):
-    """Phase sums from running sums equal those taken from the raw window."""
+def test_every_window_position_is_scaled_and_saved(spark, weekly, tmp_dir):
     spec = features.Spec(60)
-    frame = features.sample_frame(weekly, spec).where(F.col("area") == "2")
-    end = START + dt.timedelta(days=299)
-    target = end + dt.timedelta(days=1)
-    row = frame.where(F.col("day") == target).first()
-    win = windows.latest_window(weekly, 60, end).where(F.col("area") == "2")
-    again = features.frame_from_windows(win, spec).first()
-    assert row["phase_sums"] == pytest.approx(again["phase_sums"])
-    assert row["x_recent"] == again["x_recent"]
+    fit, rows = forecaster.fit(features.split_frame(weekly, spec), spec)
+    forecaster.save(fit, spark, f"{tmp_dir}/long")
+    saved = spark.read.parquet(f"{tmp_dir}/long/scaler")
+    assert {r["count"] for r in saved.groupBy("area").count().collect()} == {60}
+    assert rows.first()["features"].size == 60 + 2 + 7
+
+
+def test_errors_scale_with_the_counts(weekly):
+    spec, scores = features.Spec(7), []
+    for factor in (1, 100):
+        frame = features.split_frame(weekly.withColumn("n", F.col("n") * factor), spec)
+        scores.append(forecaster.test_scores(forecaster.predict_test(*forecaster.fit(frame, spec))))
+    assert scores[1] == pytest.approx([100 * e for e in scores[0]], rel=0.25)
+    assert scores[0][0] < 0.7 * scores[0][1]
 
 
 def test_long_window_model_fits_and_forecasts(spark, weekly):
