@@ -30,6 +30,8 @@ from panelcast.sources.tables import read_parquet, table_path
 INDEX = ("segment long, doc_ids array<long>, first array<int>, "
          "terms array<long>, begins array<int>, positions array<int>")
 HITS = "segment long, doc int, item_id long, start int, end int"
+#: Text per segment. Larger segments repeat fewer terms and need more memory to build.
+SEGMENT_BYTES = 4 << 20
 #: Phrase words that one search holds in each task; more go in further searches.
 WORDS_PER_SEARCH = 1_000_000
 
@@ -42,7 +44,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]):
         segment = TaskContext.get().partitionId() << 32
-        for batch in wordhash.text_batches(batches, "text"):
+        for batch in wordhash.text_batches(batches, "text", SEGMENT_BYTES):
             words = wordhash.hash_words(batch["text"], wordhash.ALPHANUMERIC)
             count = np.diff(words.first)
             position = np.arange(len(words.hashes)) + np.repeat(np.arange(len(count)), count)

@@ -112,7 +112,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], text: str,
-                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                 max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text (one
     row at least), which bounds the arrays built per step."""
     for batch in batches:
