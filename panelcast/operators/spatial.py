@@ -159,9 +159,9 @@ def locate(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
     if when is not None:
         has_point = has_point & when
     keyed = points.withColumn("_px", x).withColumn("_py", y).withColumns({
-        # Rows that are not located match no cell; a number of their own keeps
+        # Rows that are not located match no cell; a hash of their own keeps
         # them from meeting in one partition when the join shuffles.
-        "_cx": F.when(has_point, F.floor(F.col("_px") / cs)).otherwise(F.monotonically_increasing_id()),
+        "_cx": F.when(has_point, F.floor(F.col("_px") / cs)).otherwise(F.xxhash64(*points.columns)),
         "_cy": F.when(has_point, F.floor(F.col("_py") / cs)),
     })
     cells = index.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy", "zones": "_cand"})
