@@ -160,6 +160,18 @@ def _probe_points(edges):
                                               ((e["y1"] + e["y2"]) / 2).alias("y"))))
 
 
+def _shared_border_side(border, edges, other, eps):
+    """Some edge of ``border`` runs along the other region's outline with both
+    regions on the same side of it, as where two outlines coincide."""
+    def along(e):
+        x, y, ln = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2, F.when(_length(e) > 0, _length(e))
+        dx, dy = 2 * eps * (e["y1"] - e["y2"]) / ln, 2 * eps * (e["x2"] - e["x1"]) / ln
+        both = lambda px, py: _clearly_inside(other, px, py, eps) & _clearly_inside(edges, px, py, eps)
+        return F.exists(other, lambda f: _near_edge(f, x, y, eps)) & (both(x + dx, y + dy) | both(x - dx, y - dy))
+
+    return F.coalesce(F.exists(border, along), F.lit(False))
+
+
 # Zone-cell rows up to this count are broadcast in the overlap self-join.
 MAX_BROADCAST_ZONE_CELLS = 200_000
 
@@ -210,8 +222,7 @@ def overlaps(parsed: DataFrame, cell_size: float | None = None,
     crossing = F.exists(na, lambda e: F.exists(nb, lambda f: _segments_cross(e, f, eps)))
     a_in_b = F.exists(_probe_points(na), lambda p: _clearly_inside(eb, p["x"], p["y"], eps))
     b_in_a = F.exists(_probe_points(nb), lambda p: _clearly_inside(ea, p["x"], p["y"], eps))
-    same = F.array_sort(F.transform(ea, lambda e: F.struct(e["x1"], e["y1"]))) == \
-        F.array_sort(F.transform(eb, lambda e: F.struct(e["x1"], e["y1"])))
+    same = _shared_border_side(na, ea, eb, eps) | _shared_border_side(nb, eb, ea, eps)
     hit = pairs.where(crossing | a_in_b | b_in_a | same)
     one = hit.select(F.col("a_area").alias("area"), F.col("b_area").alias("other"))
     two = hit.select(F.col("b_area").alias("area"), F.col("a_area").alias("other"))

@@ -122,6 +122,10 @@ def test_boundary_problems(spark):
         ("8", json.dumps(sq(200, 0, 201, 1))),
         ("9", json.dumps(sq(30, 30, 31, 31))),
         ("9", json.dumps(sq(40, 40, 41, 41))),
+        ("A", json.dumps(sq(50, 0, 51, 1))),
+        # The region of A from another corner on, with one more position on an edge.
+        ("B", json.dumps({"type": "Polygon", "coordinates": [[[51, 1], [50, 1], [50, 0], [50.3, 0], [51, 0], [51, 1]]]})),
+        ("C", json.dumps(sq(51, 0, 52, 1))),        # shares an edge with A and B only
     ]
     b = spark.createDataFrame([(k, "Z", g) for k, g in rows],
                               "area_num_1 string, community string, geometry string")
@@ -132,4 +136,5 @@ def test_boundary_problems(spark):
         ("5", "bad_type", None), ("6", "ring_not_closed", None),
         ("7", "too_few_positions", None), ("8", "not_lonlat", None),
         ("9", "duplicate_key", None),
+        ("A", "overlap", "B"), ("B", "overlap", "A"),
     }

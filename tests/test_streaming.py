@@ -77,14 +77,37 @@ def test_backfilled_stream_keeps_every_row_once(spark, sf001, arrival_files, tmp
     assert rows_of_spark(final) == rows_of_spark(zones.backfill(spark, sf001))
 
 
-def test_watermark_drops_late_rows(spark, arrival_files, tmp_dir):
+def test_daily_counts_survive_a_stop_during_a_write(spark, sf001, arrival_files, tmp_dir):
+    source, sink, ckpt = f"{tmp_dir}/feed", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt"
+    land(arrival_files[:2], source)
+    feed.stream_daily_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
+    # As after a stop in the last batch: not all files written, no marker, progress not recorded.
+    os.remove(f"{sink}/batch=000000000001/_SUCCESS")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    before = feed._newest_rows(["day", "area"])(spark, sink).agg(F.sum("n")).first()[0]
+    assert before == spark.read.parquet(arrival_files[0]).count()
+    land(arrival_files[2:], source)
+    final = feed.stream_daily_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
+    want = rows_of_spark(counts.daily_counts(read_incidents(spark, sf001)))
+    assert rows_of_spark(final) == want
+    feed.compact(spark, sink, feed._newest_rows(["day", "area"]))
+    assert feed.pending_deltas(spark, sink) == 0
+    assert rows_of_spark(feed._newest_rows(["day", "area"])(spark, sink).select("day", "area", "n")) == want
+
+
+def test_watermark_drops_late_rows(spark, tmp_dir):
     source, sink, ckpt = f"{tmp_dir}/feed", f"{tmp_dir}/w", f"{tmp_dir}/ckpt"
-    land(arrival_files, source)
-    out = feed.stream_watermarked_counts(spark, source, sink, ckpt, "1 day", "7 days",
-                                         max_files_per_trigger=1)
-    total = out.agg(F.sum("n")).first()[0]
-    rows = spark.read.parquet(source).count()
-    assert 0 < total <= rows
+    os.makedirs(source)
+    # The last file has one row far behind the limit and one within it. Rows are dropped by the limit of the batch before.
+    for k, days in enumerate([["2024-01-01", "2024-01-02"], ["2024-01-30"], ["2024-01-31"], ["2024-01-02", "2024-01-28"]]):
+        rows = spark.createDataFrame([(f"{d} 10:00:00", "7") for d in days], "ts string, area string")
+        rows.select(F.col("ts").cast("timestamp_ntz").alias("ts"), "area").coalesce(1).write.parquet(f"{tmp_dir}/{k}")
+        [name] = [f for f in os.listdir(f"{tmp_dir}/{k}") if f.endswith(".parquet")]
+        os.link(f"{tmp_dir}/{k}/{name}", f"{source}/{k}.parquet")
+        os.utime(f"{source}/{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    out = feed.stream_watermarked_counts(spark, source, sink, ckpt, "1 day", "7 days", max_files_per_trigger=1)
+    assert {(r.window_start.day, r.n) for r in out.collect()} == {(1, 1), (2, 1), (30, 1), (31, 1), (28, 1)}
 
 
 def test_reader_ignores_unfinished_version(spark, tmp_dir):
