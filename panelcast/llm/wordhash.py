@@ -9,8 +9,10 @@ equals lower-casing them first.
 The hash of a word is a polynomial over random byte values in arithmetic
 modulo 2**64, read from running sums: with ``S[i]`` the sum of the terms
 before byte i, ``(S[end] - S[start]) * BASE**-start`` depends on the word's
-bytes alone. A final mix spreads the bits. All constants come from a fixed
-seed, so hashes agree between tasks, runs and machines.
+bytes alone. A final mix spreads the bits. Such sums are equal for some pairs
+of long words with a regular pattern, so words over ``LONG`` bytes are hashed
+one by one. All constants come from a fixed seed, so hashes agree between
+tasks, runs and machines.
 """
 
 from __future__ import annotations
@@ -21,12 +23,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 U64 = np.uint64
 #: BASE - 1 is not a multiple of 4, so swapped bytes keep almost all 64 bits apart.
 BASE = 0x9E3779B97F4A7C13
 INVERSE = pow(BASE, -1, 2**64)
 
+LONG = 256
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+
 #: Word bytes when white space alone separates words.
 NON_SPACE = np.ones(256, bool)
 NON_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -56,8 +63,8 @@ class Words:
     """The words of a batch of texts, in order.
 
     ``hashes[first[i]:first[i + 1]]`` belong to text i; ``start`` and ``end``
-    are byte positions within the joined batch, and text i begins at byte
-    ``origin[i]`` of it.
+    are byte positions within ``data``, the joined batch, and text i begins at
+    byte ``origin[i]`` of it.
     """
 
     hashes: np.ndarray
@@ -65,6 +72,18 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     origin: np.ndarray
+    data: np.ndarray
+
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words in lower case with one space after each, as bytes, and
+        where each word begins in them (with the end of the last)."""
+        edge = np.zeros(len(self.data) + 2, np.int8)
+        edge[self.start] += 1
+        edge[self.end + 1] -= 1
+        text = LOWER[self.data[np.cumsum(edge[: len(self.data)], dtype=np.int8).view(bool)]]
+        at = np.concatenate([[0], np.cumsum(self.end - self.start + 1)])
+        text[at[1:] - 1] = 0x20
+        return text, at
 
 
 _powers = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
@@ -95,7 +114,9 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     sums = np.zeros(len(joined) + 1, U64)
     np.cumsum(_VALUES[joined] * _power_table("up", BASE, len(joined)), out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * _power_table("down", INVERSE, len(joined))[start])
-    return Words(hashes, np.searchsorted(start, origin), start, end, origin)
+    for i in np.flatnonzero(end - start > LONG):
+        hashes[i] = xxhash.xxh3_64_intdigest(LOWER[joined[start[i]: end[i]]].tobytes())
+    return Words(hashes, np.searchsorted(start, origin), start, end, origin, joined)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -72,5 +72,19 @@ def test_common_counts_and_word_hashes():
     spaced = wordhash.hash_words(texts, wordhash.NON_SPACE)
     assert list(spaced.first) == [0, 4, 4, 4, 6]
     assert len(set(spaced.hashes[:3])) == 1 and spaced.hashes[3] not in spaced.hashes[:3]
-    assert list(spaced.start[:4] - spaced.origin[0]) == [0, 4, 7, 10]
+    assert list(spaced.start[:4] - spaced.origin[0]) == [0, 4, 7, 11]
     assert len(wordhash.hash_words(texts, wordhash.ALPHANUMERIC).hashes) == 7
+
+
+def test_long_words_with_a_regular_pattern_differ():
+    """A word of a and b after the parity of binary digits, and the same with a and b swapped."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    for size in (64, 128, 256, 1024, 4096):
+        found = wordhash.hash_words(pa.array([one[:size], other[:size], one[:size].upper()]), wordhash.NON_SPACE)
+        assert found.hashes[0] == found.hashes[2] != found.hashes[1]
+
+
+def test_spelled_words_are_lower_case_with_one_space():
+    text, at = wordhash.hash_words(pa.array(["  Ab \t cÉ", None, "x"]), wordhash.NON_SPACE).spelled()
+    assert text.tobytes().decode() == "ab cÉ x " and list(at) == [0, 3, 7, 9]
