@@ -38,11 +38,17 @@ def decimal_or_null(text: Column) -> Column:
 
 
 def coord_or_null(text: str | Column) -> Column:
-    """Coordinate text to DOUBLE for locating: NULL, 'NaN', infinite or
-    unparseable text gives NULL, meaning "no point"."""
+    """Coordinate text to DOUBLE for locating: NULL, any text but a decimal
+    number and a number beyond the range of DOUBLE give NULL, meaning "no point"."""
+    value = decimal_or_null(F.col(text) if isinstance(text, str) else text)
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
+
+
+def number_or_null(text: str | Column) -> Column:
+    """Coordinate text as a reader is shown it: decimal text and 'NaN' to
+    DOUBLE, anything else to NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    value = c.try_cast("double")
-    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), None).otherwise(value)
+    return F.when(c.cast("string") == "NaN", F.lit(float("nan"))).otherwise(decimal_or_null(c))
 
 
 def coord_strict(text: str | Column) -> Column:

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import coord_or_null, numeric_key_order
+from panelcast.functions.columns import coord_or_null, number_or_null, numeric_key_order
 from panelcast.functions.geometry import (
     edge_may_matter, parse_geometry, region_edges, strictly_inside,
 )
@@ -201,8 +201,7 @@ def spatial_join(incidents: DataFrame, index: ZoneIndex, how: str = "left") -> D
     zone holds it. ``how='inner'``: matches only, with the zone's community.
     """
     pts = incidents.where(F.col("area").isNull()).select(
-        "id", "ts", F.col("lat").try_cast("double").alias("lat"),
-        F.col("lon").try_cast("double").alias("lon"),
+        "id", "ts", number_or_null("lat").alias("lat"), number_or_null("lon").alias("lon"),
         coord_or_null("lon").alias("_x"), coord_or_null("lat").alias("_y"))
     located = locate(pts, index, F.col("_x"), F.col("_y"))
     if how == "left":

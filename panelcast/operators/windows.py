@@ -78,18 +78,33 @@ def assign_splits(samples: DataFrame, train_share: float = TRAIN_SHARE,
     return with_m.withColumn("split", split).drop("_f")
 
 
-def fit_scaler(samples: DataFrame) -> DataFrame:
+def fit_scaler(panel: DataFrame, length: int = 7, train_share: float = TRAIN_SHARE,
+               val_share: float = VAL_SHARE) -> DataFrame:
     """Least and greatest x[pos] per (area, pos) over train samples only.
 
-    Window values are exploded with their position and aggregated with
-    map-side partial aggregation; the result has (areas x L) rows.
+    In k train windows that follow each other, position p takes the values p to
+    p + k - 1 of the series, so the ranges come from the series itself. It is cut
+    into blocks of k values; such a stretch is the end of one block and the
+    beginning of the next, and running ranges within the blocks cover both. The
+    work grows with the series and not with the window length. Areas without a
+    train sample have no rows.
     """
-    train = samples.where(F.col("split") == "train")
-    return (train.select("area", F.posexplode("x").alias("pos", "v"))
-            .groupBy("area", "pos")
-            .agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .select("area", F.col("pos").cast("int").alias("pos"),
-                    F.col("lo").cast("double"), F.col("hi").cast("double")))
+    fit = fit_count(_sample_count() - length, train_share)
+    series = panel.select("area", F.col("n").cast("double").alias("v"),
+                          (F.row_number().over(_by_area()) - 1).alias("i"),
+                          (fit - val_count(fit, val_share)).cast("int").alias("k"))
+    used = series.where((F.col("k") > 0) & (F.col("i") < F.col("k") + length - 1))
+    blocks = used.withColumn("block", F.floor(F.col("i") / F.col("k")))
+    running = Window.partitionBy("area", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to, onwards = running.orderBy("i"), running.orderBy(F.desc("i"))
+    ranged = blocks.select("area", "i", "k", *[
+        f("v").over(w).alias(name) for f, w, name in (
+            (F.min, onwards, "lo_from"), (F.max, onwards, "hi_from"), (F.min, up_to, "lo_to"), (F.max, up_to, "hi_to"))])
+    begins = ranged.where(F.col("i") < length).select(
+        "area", F.col("i").alias("pos"), F.col("lo_from").alias("lo"), F.col("hi_from").alias("hi"))
+    ends = ranged.where(F.col("i") >= F.col("k") - 1).select(
+        "area", (F.col("i") - F.col("k") + 1).alias("pos"), F.col("lo_to").alias("lo"), F.col("hi_to").alias("hi"))
+    return begins.unionByName(ends).groupBy("area", "pos").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
 def scaler_arrays(scaler: DataFrame) -> DataFrame:
@@ -123,17 +138,16 @@ def training_set(panel: DataFrame, length: int = 7, train_share: float = TRAIN_S
     """Samples with splits and scaled windows from a panel (area '0' left
     out), and the per-position scaler. Returns (samples, scaler)."""
     samples = assign_splits(lookback_windows(valid_panel(panel), length), train_share, val_share)
-    scaler = fit_scaler(samples)
+    scaler = fit_scaler(valid_panel(panel), length, train_share, val_share)
     scaled = scale_windows(samples, scaler).select(
         "area", "day", "idx", "x", "x_scaled", "y", "split")
     return scaled, scaler
 
 
-def skipped_areas(samples_with_split: DataFrame) -> DataFrame:
+def skipped_areas(panel: DataFrame, scaler: DataFrame, length: int) -> DataFrame:
     """Areas with samples but no train sample: they cannot be scaled."""
-    return (samples_with_split.groupBy("area")
-            .agg(F.count_if(F.col("split") == "train").alias("n_train"))
-            .where(F.col("n_train") == 0).select("area"))
+    return (panel.groupBy("area").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > length)
+            .join(scaler, "area", "left_anti").select("area"))
 
 
 def naive_errors(samples: DataFrame, length: int | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ import logging
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +33,23 @@ def _key(spark: SparkSession, data_dir: str, length: int) -> tuple:
     return (spark.sparkContext.applicationId, panel_table(spark, data_dir), length)
 
 
+def _warn_of_skipped(valid: DataFrame, scaler: DataFrame, length: int) -> None:
+    skipped = [r["area"] for r in windows.skipped_areas(valid, scaler, length).collect()]
+    if skipped:
+        log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))
+
+
 def samples_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
     """Panel, samples (with splits and scaled windows) and scaler of a folder."""
     key = _key(spark, data_dir, length)
     entry = _FITS.get(key)
     if entry is None:
+        checkpoint_dir(spark)
         p = build_panel(spark, data_dir)
-        with_split = windows.assign_splits(
-            windows.lookback_windows(panel.valid_panel(p), length)).persist(StorageLevel.MEMORY_AND_DISK)
-        skipped = [r["area"] for r in windows.skipped_areas(with_split).collect()]
-        if skipped:
-            log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))
-        scaler = windows.fit_scaler(with_split).checkpoint()
-        samples = windows.scale_windows(with_split, scaler).select(
+        valid = panel.valid_panel(p)
+        scaler = windows.fit_scaler(valid, length).checkpoint()
+        _warn_of_skipped(valid, scaler, length)
+        samples = windows.scale_windows(windows.assign_splits(windows.lookback_windows(valid, length)), scaler).select(
             "area", "day", "idx", "x", "x_scaled", "y", "split")
         entry = {"panel": p, "samples": samples, "scaler": scaler}
         _FITS[key] = entry
@@ -62,16 +65,13 @@ def fitted_of(spark: SparkSession, data_dir: str, length: int = 7) -> dict:
         checkpoint_dir(spark)
         p = build_panel(spark, data_dir)
         spec = features.Spec(length)
-        frame = features.split_frame(panel.valid_panel(p), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        skipped = [r["area"] for r in windows.skipped_areas(frame).collect()]
-        if skipped:
-            log.warning("areas without train samples are skipped: %s", ", ".join(sorted(skipped)))
-        fit, rows = forecaster.fit(frame, spec)
+        valid = panel.valid_panel(p)
+        fit, rows = forecaster.fit(features.split_frame(valid, spec), features.fit_scale(valid, spec), spec)
+        _warn_of_skipped(valid, fit.scale, length)
         sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
         entry = {"panel": p, "fit": fit, "sizes": sizes,
                  "predictions": forecaster.predict_test(fit, rows).checkpoint()}
         rows.unpersist()
-        frame.unpersist()
         _FITS[key] = entry
     return entry
 

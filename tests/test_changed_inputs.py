@@ -89,6 +89,14 @@ def test_only_decimal_text_is_a_coordinate(spark, tmp_dir, text):
     assert quality.incident_problems(rows, keys).first()["reason"] == "bad_number"
 
 
+@pytest.mark.parametrize("text", ["1.0d", "1f", "nan", "Infinity", "1e999", "one"])
+def test_other_text_is_no_point(spark, tmp_dir, text):
+    table(spark, schemas.BOUNDARIES, [square("1", 0, 2)], f"{tmp_dir}/boundaries.parquet")
+    table(spark, schemas.INCIDENTS, [incident(1, 0, x=1), incident(2, 0, x=1, lat=text)], f"{tmp_dir}/incidents.parquet")
+    assert [(r.id, r.area) for r in zones.backfill_areas(spark, tmp_dir).orderBy("id").collect()] == [(1, "1"), (2, None)]
+    assert [r.id for r in zones.spatial_join_inner(spark, tmp_dir).collect()] == [1]
+
+
 def test_infinite_losses_are_no_improvement(spark):
     rows = [("a", i + 1, 1.0, v) for i, v in enumerate([float("inf")] * 3 + [2.0])]
     got = runs.early_stop(spark.createDataFrame(rows, "run_id string, iteration int, loss double, val_loss double"), 3).first()

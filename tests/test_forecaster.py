@@ -21,7 +21,7 @@ def weekly(spark):
 def fitted(weekly):
     spec = features.Spec(7)
     samples = features.split_frame(weekly, spec)
-    fit, rows = forecaster.fit(samples, spec)
+    fit, rows = forecaster.fit(samples, features.fit_scale(weekly, spec), spec)
     return fit, rows, samples
 
 
@@ -73,7 +73,7 @@ def test_stop_point_matches_rule():
 
 def test_every_window_position_is_scaled_and_saved(spark, weekly, tmp_dir):
     spec = features.Spec(60)
-    fit, rows = forecaster.fit(features.split_frame(weekly, spec), spec)
+    fit, rows = forecaster.fit(features.split_frame(weekly, spec), features.fit_scale(weekly, spec), spec)
     forecaster.save(fit, spark, f"{tmp_dir}/long")
     saved = spark.read.parquet(f"{tmp_dir}/long/scaler")
     assert {r["count"] for r in saved.groupBy("area").count().collect()} == {60}
@@ -83,17 +83,28 @@ def test_every_window_position_is_scaled_and_saved(spark, weekly, tmp_dir):
 def test_errors_scale_with_the_counts(weekly):
     spec, scores = features.Spec(7), []
     for factor in (1, 100):
-        frame = features.split_frame(weekly.withColumn("n", F.col("n") * factor), spec)
-        scores.append(forecaster.test_scores(forecaster.predict_test(*forecaster.fit(frame, spec))))
+        panel = weekly.withColumn("n", F.col("n") * factor)
+        fitted = forecaster.fit(features.split_frame(panel, spec), features.fit_scale(panel, spec), spec)
+        scores.append(forecaster.test_scores(forecaster.predict_test(*fitted)))
     assert scores[1] == pytest.approx([100 * e for e in scores[0]], rel=0.25)
     assert scores[0][0] < 0.7 * scores[0][1]
 
 
 def test_long_window_model_fits_and_forecasts(spark, weekly):
     spec = features.Spec(60)
-    fit, rows = forecaster.fit(features.split_frame(weekly, spec), spec)
+    fit, rows = forecaster.fit(features.split_frame(weekly, spec), features.fit_scale(weekly, spec), spec)
     mae, naive = forecaster.test_scores(forecaster.predict_test(fit, rows))
     assert 0 <= mae < naive
     end = START + dt.timedelta(days=399)
     out = forecaster.recursive_forecast(fit, windows.latest_window(weekly, 60, end), 2)
     assert out.count() == 10
+
+
+def test_the_first_trees_predict_as_a_shorter_fit(weekly):
+    spec = features.Spec(7)
+    frame, scale = features.split_frame(weekly, spec), features.fit_scale(weekly, spec)
+    rows = features.with_features(frame, scale.checkpoint(), spec).withColumn("target", F.col("y") / 10).persist()
+    long, short = (forecaster._regressor(forecaster.FitSettings(), n).fit(rows) for n in (6, 3))
+    cut = forecaster.first_trees(long, 3)
+    predict = lambda model: [r.prediction for r in model.transform(rows).orderBy("area", "day").select("prediction").collect()]
+    assert cut.getNumTrees == 3 and predict(cut) == predict(short) != predict(long)

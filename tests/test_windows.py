@@ -83,3 +83,18 @@ def test_stack_series(spark):
     short = panel_of(spark, {"1": SERIES, "2": [1] * 12})
     with pytest.raises(windows.UnalignedSeriesError):
         windows.stack_series(windows.lookback_windows(short, 3), short, 3)
+
+
+@pytest.mark.parametrize("length", [1, 3, 7, 12, 40])
+def test_scaler_equals_ranges_over_all_train_windows(spark, length):
+    draw = random.Random(length)
+    series = {str(a): [draw.randrange(99) for _ in range(days)] for a, days in enumerate((9, 14, 43, 60, 160), 1)}
+    p = panel_of(spark, series)
+    samples, scaler = windows.training_set(p, length)
+    ranges = {}
+    for r in samples.where("split = 'train'").collect():
+        for pos, v in enumerate(r["x"]):
+            lo, hi = ranges.get((r["area"], pos), (v, v))
+            ranges[r["area"], pos] = min(lo, v), max(hi, v)
+    assert ranges and {(r["area"], r["pos"]): (r["lo"], r["hi"]) for r in scaler.collect()} == ranges
+    assert "Generate" not in scaler._jdf.queryExecution().toString()
