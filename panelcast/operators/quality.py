@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import decimal_or_null, finite
+from panelcast.functions.geometry import crosses_right
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -85,10 +86,7 @@ def boundary_problems(zone_rows: DataFrame, parsed: DataFrame,
 
     ``zone_rows`` is the raw boundaries table; ``parsed`` is the same table
     with ``area`` and ``parts`` (NULL when the geometry is not a Polygon or
-    MultiPolygon) and ``edges``. Overlaps are looked for only between zones
-    whose bounding boxes meet, found with a join on shared grid cells, and
-    confirmed exactly: a proper crossing of two edges, a vertex or an edge
-    midpoint of one strictly inside the other, or identical outlines.
+    MultiPolygon) and ``edges``. For overlaps see :func:`overlaps`.
     """
     dup = (zone_rows.groupBy(F.col("area_num_1").alias("area"))
            .agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
@@ -117,113 +115,70 @@ def boundary_problems(zone_rows: DataFrame, parsed: DataFrame,
 # meant to coincide may differ by rounding, which must not count as overlap.
 OVERLAP_TOLERANCE = 1e-9
 
+EDGE = ["area", "x1", "y1", "x2", "y2"]
 
-def _cross3(ox, oy, px, py, qx, qy):
-    return (px - ox) * (qy - oy) - (py - oy) * (qx - ox)
 
+def _strips(lo: Column, hi: Column, height: float) -> Column:
+    return F.explode(F.sequence(F.floor(lo / height), F.floor(hi / height))).alias("strip")
 
-def _length(e):
-    return F.sqrt((e["x2"] - e["x1"]) * (e["x2"] - e["x1"]) + (e["y2"] - e["y1"]) * (e["y2"] - e["y1"]))
 
-
-def _segments_cross(a, b, eps):
-    """Proper crossing: each segment's ends lie clearly on both sides of the other."""
-    la, lb = F.when(_length(a) > 0, _length(a)), F.when(_length(b) > 0, _length(b))
-    d1 = _cross3(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"]) / lb
-    d2 = _cross3(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) / lb
-    d3 = _cross3(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"]) / la
-    d4 = _cross3(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) / la
-    return F.coalesce((((d1 > eps) & (d2 < -eps)) | ((d1 < -eps) & (d2 > eps)))
-                      & (((d3 > eps) & (d4 < -eps)) | ((d3 < -eps) & (d4 > eps))), F.lit(False))
-
-
-def _near_edge(e, x, y, eps):
-    ln = _length(e)
-    dist = F.when(ln > 0, F.abs(_cross3(e["x1"], e["y1"], e["x2"], e["y2"], x, y)) / ln) \
-        .otherwise(F.greatest(F.abs(x - e["x1"]), F.abs(y - e["y1"])))
-    return ((dist <= eps)
-            & (x >= F.least(e["x1"], e["x2"]) - eps) & (x <= F.greatest(e["x1"], e["x2"]) + eps)
-            & (y >= F.least(e["y1"], e["y2"]) - eps) & (y <= F.greatest(e["y1"], e["y2"]) + eps))
-
-
-def _clearly_inside(edges, x, y, eps):
-    from panelcast.functions.geometry import crosses_right
-    return (~F.exists(edges, lambda e: _near_edge(e, x, y, eps))
-            & (F.size(F.filter(edges, lambda e: crosses_right(e, x, y))) % 2 == 1))
-
-
-def _probe_points(edges):
-    """Vertices and edge midpoints of a region, as structs (x, y)."""
-    return F.concat(
-        F.transform(edges, lambda e: F.struct(e["x1"].alias("x"), e["y1"].alias("y"))),
-        F.transform(edges, lambda e: F.struct(((e["x1"] + e["x2"]) / 2).alias("x"),
-                                              ((e["y1"] + e["y2"]) / 2).alias("y"))))
-
-
-def _shared_border_side(border, edges, other, eps):
-    """Some edge of ``border`` runs along the other region's outline with both
-    regions on the same side of it, as where two outlines coincide."""
-    def along(e):
-        x, y, ln = (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2, F.when(_length(e) > 0, _length(e))
-        dx, dy = 2 * eps * (e["y1"] - e["y2"]) / ln, 2 * eps * (e["x2"] - e["x1"]) / ln
-        both = lambda px, py: _clearly_inside(other, px, py, eps) & _clearly_inside(edges, px, py, eps)
-        return F.exists(other, lambda f: _near_edge(f, x, y, eps)) & (both(x + dx, y + dy) | both(x - dx, y - dy))
-
-    return F.coalesce(F.exists(border, along), F.lit(False))
-
-
-# Zone-cell rows up to this count are broadcast in the overlap self-join.
-MAX_BROADCAST_ZONE_CELLS = 200_000
+def _cuts(eps: float) -> Column:
+    """Where along edge ``a`` (0 to 1) edge ``b`` crosses it or ends on it."""
+    ax, ay, bx, by = (F.col(f"a.{c}2") - F.col(f"a.{c}1") if e == "a" else F.col(f"b.{c}2") - F.col(f"b.{c}1")
+                      for e in "ab" for c in "xy")
+    size = ax * ax + ay * ay
+    turn = F.nullif(ax * by - ay * bx, F.lit(0.0))
+    dx, dy = F.col("b.x1") - F.col("a.x1"), F.col("b.y1") - F.col("a.y1")
+    cross, along_b = (dx * by - dy * bx) / turn, (dx * ay - dy * ax) / turn
+    found = [F.when(along_b.between(0, 1), cross)]
+    for end in "12":
+        dx, dy = F.col(f"b.x{end}") - F.col("a.x1"), F.col(f"b.y{end}") - F.col("a.y1")
+        found.append(F.when(F.abs(dx * ay - dy * ax) <= eps * F.sqrt(size), (dx * ax + dy * ay) / size))
+    return F.filter(F.array(*found), lambda t: (t > 0) & (t < 1))
 
 
 def overlaps(parsed: DataFrame, cell_size: float | None = None,
              tolerance: float = OVERLAP_TOLERANCE) -> DataFrame:
     """Pairs of zones sharing an area greater than zero, both sides listed.
 
-    Candidate pairs are zones sharing a grid cell of their bounding boxes
-    (an equi-join on the cell), so only neighbours are ever compared."""
+    Every edge is split where edges of other zones meet it. A piece then runs
+    wholly inside, outside or along each other zone, so one point close beside
+    its middle, on the side of its own zone, tells whether the zones share an
+    area there. Where two regions overlap, the common part is bounded by such
+    pieces, so every overlap is found, equal outlines included.
+
+    Edges meet edges and points by horizontal strips: equality joins, in which
+    an edge is compared only with those at its own height.
+    """
     if not cell_size:
-        ext = parsed.agg(F.avg(F.greatest(F.col("xmax") - F.col("xmin"),
-                                          F.col("ymax") - F.col("ymin"))).alias("e")).first()
-        cell_size = (ext["e"] or 4.0) / 4
-    cs = cell_size
-    cells = parsed.select(
-        "area", "edges", "xmin", "xmax", "ymin", "ymax",
-        F.explode(F.sequence(F.floor(F.col("xmin") / cs), F.floor(F.col("xmax") / cs))).alias("cx"),
-    ).withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cs),
-                                            F.floor(F.col("ymax") / cs))))
-    a = cells.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns])
-    b = cells.select(*[F.col(c).alias(f"b_{c}") for c in cells.columns])
-    if cells.count() <= MAX_BROADCAST_ZONE_CELLS:
-        b = F.broadcast(b)
-    pairs = (a.join(b, (F.col("a_cx") == F.col("b_cx")) & (F.col("a_cy") == F.col("b_cy"))
-                    & (F.col("a_area") < F.col("b_area")))
-             .where((F.col("a_xmin") < F.col("b_xmax")) & (F.col("b_xmin") < F.col("a_xmax"))
-                    & (F.col("a_ymin") < F.col("b_ymax")) & (F.col("b_ymin") < F.col("a_ymax")))
-             .select("a_area", "a_edges", "b_area", "b_edges",
-                     "a_xmin", "a_xmax", "a_ymin", "a_ymax", "b_xmin", "b_xmax", "b_ymin", "b_ymax")
-             .dropDuplicates(["a_area", "b_area"]))
-    eps = F.lit(tolerance)
-    # Only edges touching the two boxes' intersection can cross or hold the
-    # other zone's probe points inside the shared area.
-    ix0, ix1 = F.greatest("a_xmin", "b_xmin") - eps, F.least("a_xmax", "b_xmax") + eps
-    iy0, iy1 = F.greatest("a_ymin", "b_ymin") - eps, F.least("a_ymax", "b_ymax") + eps
-
-    def near(edges):
-        return F.filter(edges, lambda e: (F.greatest(e["x1"], e["x2"]) >= ix0)
-                        & (F.least(e["x1"], e["x2"]) <= ix1)
-                        & (F.greatest(e["y1"], e["y2"]) >= iy0)
-                        & (F.least(e["y1"], e["y2"]) <= iy1))
-
-    pairs = pairs.select("a_area", "b_area", near(F.col("a_edges")).alias("na"),
-                         near(F.col("b_edges")).alias("nb"), "a_edges", "b_edges")
-    ea, eb = F.col("a_edges"), F.col("b_edges")
-    na, nb = F.col("na"), F.col("nb")
-    crossing = F.exists(na, lambda e: F.exists(nb, lambda f: _segments_cross(e, f, eps)))
-    a_in_b = F.exists(_probe_points(na), lambda p: _clearly_inside(eb, p["x"], p["y"], eps))
-    b_in_a = F.exists(_probe_points(nb), lambda p: _clearly_inside(ea, p["x"], p["y"], eps))
-    same = _shared_border_side(na, ea, eb, eps) | _shared_border_side(nb, eb, ea, eps)
-    hit = pairs.where(crossing | a_in_b | b_in_a | same)
-    one = hit.select(F.col("a_area").alias("area"), F.col("b_area").alias("other"))
-    two = hit.select(F.col("b_area").alias("area"), F.col("a_area").alias("other"))
-    return one.unionByName(two).select("area", F.lit("overlap").alias("problem"), "other")
+        cell_size = parsed.agg(F.avg(F.col("ymax") - F.col("ymin")).alias("e")).first()["e"] or 4.0
+        cell_size = cell_size / 4
+    edges = (parsed.select("area", F.explode("edges").alias("e")).select("area", "e.*")
+             .where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2"))))
+    low, high = F.least("y1", "y2") - 3 * tolerance, F.greatest("y1", "y2") + 3 * tolerance
+    by_strip = edges.select(*EDGE, _strips(low, high, cell_size))
+    meets = [F.col("a.strip") == F.col("b.strip"), F.col("a.area") != F.col("b.area")] + [
+        F.greatest(f"{p}.{c}1", f"{p}.{c}2") + tolerance >= F.least(f"{q}.{c}1", f"{q}.{c}2")
+        for c in "xy" for p, q in ("ab", "ba")]
+    cuts = by_strip.alias("a").join(by_strip.alias("b"), meets).select(*[f"a.{c}" for c in EDGE], _cuts(tolerance).alias("t"))
+    split = (edges.select(*EDGE, F.array(F.lit(0.0), F.lit(1.0)).alias("t")).unionByName(cuts).groupBy(*EDGE)
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("t")))).alias("t")))
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    length = F.sqrt(dx * dx + dy * dy)
+    pieces = (split.select(*EDGE, F.explode(F.arrays_zip(F.expr("slice(t, 1, size(t) - 1)").alias("begin"),
+                                                         F.expr("slice(t, 2, size(t) - 1)").alias("end"))).alias("p"))
+              .where((F.col("p.end") - F.col("p.begin")) * length > 4 * tolerance))
+    middle = (F.col("p.begin") + F.col("p.end")) / 2
+    beside = [F.struct((F.col("x1") + middle * dx - side * dy / length).alias("x"),
+                       (F.col("y1") + middle * dy + side * dx / length).alias("y")) for side in (2 * tolerance, -2 * tolerance)]
+    points = pieces.select(F.col("area").alias("own"), F.explode(F.array(*beside)).alias("q")).select(
+        "own", "q.*", F.floor(F.col("q.y") / cell_size).alias("strip"))
+    edge = F.struct(*EDGE[1:])
+    holding = (points.join(by_strip, "strip").where(crosses_right(edge, F.col("x"), F.col("y")))
+               .groupBy("own", "x", "y", "area").agg(F.count(F.lit(1)).alias("crossed")).where(F.col("crossed") % 2 == 1)
+               .groupBy("own", "x", "y").agg(F.collect_set("area").alias("zones")))
+    shared = (holding.where(F.array_contains("zones", F.col("own"))).select("own", F.explode("zones").alias("other"))
+              .where(F.col("own") != F.col("other")))
+    both = F.explode(F.array(F.struct(F.col("own").alias("area"), "other"),
+                             F.struct(F.col("other").alias("area"), F.col("own").alias("other")))).alias("pair")
+    return shared.select(both).select("pair.area", F.lit("overlap").alias("problem"), "pair.other").distinct()

@@ -1,9 +1,9 @@
 """Jobs that build, store and read the daily panel.
 
 A build scans the four columns the panel needs, fills missing areas through the
-zone index and counts per (day, area) with map-side partial aggregation; those
-sparse counts are checkpointed, and a calendar generated per area is
-left-joined to them. The calendar runs from the first to the last counted day,
+zone index and counts per (file, day, area) with map-side partial aggregation.
+Those sparse counts are kept in a ledger, so a new incident file leads to a scan
+of that file only. A calendar generated per area is left-joined to their sums. The calendar runs from the first to the last counted day,
 rows that stay without an area included. The result is stored once per state
 of the inputs, and every job here reads it from there.
 """
@@ -33,36 +33,83 @@ class PanelError(ValueError):
     """A panel failed validation and was not stored."""
 
 
-def panel_from(incidents: DataFrame, index: spatial.ZoneIndex) -> DataFrame:
-    """Backfilled, counted and densified panel of an incident DataFrame."""
-    slim = incidents.select(*PANEL_COLUMNS)
-    filled = spatial.backfill_areas(slim, index)
-    # The sparse counts (at most days x areas rows) are checkpointed so that
-    # the incidents are scanned and located once, not once per use.
-    checkpoint_dir(incidents.sparkSession)
-    daily = counts.daily_counts(filled).checkpoint()
+def panel_from_counts(daily: DataFrame) -> DataFrame:
+    """The gap-free panel of sparse counts per day and area. The counts (at most
+    days x areas rows) are checkpointed, so that they are made once and not once
+    per use."""
+    checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()
     bounds = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     return panel.densify(daily, None if bounds["first"] is None else tuple(bounds))
 
 
+def _digest(found: object) -> str:
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:32]
+
+
+def _incident_files(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The incident files as they are now: a name that changes with the contents,
+    and the path."""
+    found = store.fingerprint(spark, table_path(data_dir, "incidents"))
+    return {f"{store.uri(spark, path)} {size} {changed}": path for path, size, changed in found
+            if not path.rsplit("/", 1)[-1].startswith(("_", "."))}
+
+
+def ledger_of(spark: SparkSession, data_dir: str) -> str:
+    """Where the counts per incident file are kept, for the zones as they are now."""
+    return shared_path(spark, f"daily-counts/{_digest(store.fingerprint(spark, table_path(data_dir, 'boundaries')))}")
+
+
+def count_new_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """Locate and count the incidents of files that have no stored counts yet,
+    and return those files. All other files stay unread.
+
+    Every file also leaves a row with n = 0, which says that it was counted, even
+    if it holds no incidents."""
+    files, ledger = _incident_files(spark, data_dir), ledger_of(spark, data_dir)
+    known = {r["file"] for r in store.read_appended(spark, ledger, schemas.FILE_COUNTS).where("n = 0").select("file").collect()}
+    new = sorted(files.keys() - known)
+    if new:
+        meta = F.col("_metadata")
+        file = F.concat_ws(" ", meta["file_path"], meta["file_size"], F.unix_millis(meta["file_modification_time"]))
+        rows = spark.read.schema(schemas.INCIDENTS).parquet(*[files[f] for f in new]).select(*PANEL_COLUMNS, file.alias("file"))
+        located = spatial.backfill_areas(rows, zone_index(spark, data_dir))
+        counted = located.groupBy("file", F.to_date("ts").alias("day"), "area").agg(F.count(F.lit(1)).alias("n"))
+        marks = spark.createDataFrame([(f, None, None, 0) for f in new], schemas.FILE_COUNTS)
+        store.append(counted.unionByName(marks), ledger)
+        log.info("counted %d of %d incident files", len(new), len(files))
+    return [files[f] for f in new]
+
+
+def counted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse counts per day and area over the incident files as they are now.
+    A file that two jobs counted at once is in the ledger twice and counts once."""
+    files = spark.createDataFrame([(f,) for f in _incident_files(spark, data_dir)], "file string")
+    stored = store.read_appended(spark, ledger_of(spark, data_dir), schemas.FILE_COUNTS).where("n > 0")
+    return (stored.join(files, "file", "left_semi").groupBy("file", "day", "area").agg(F.max("n").alias("n"))
+            .groupBy("day", "area").agg(F.sum("n").alias("n")))
+
+
 def panel_table(spark: SparkSession, data_dir: str) -> str:
     """Where the panel of the inputs as they are now is stored. The name holds a
     digest of both tables' files, their sizes and times, so a changed input has
     another table and panels of different inputs never mix."""
     inputs = [store.fingerprint(spark, table_path(data_dir, t)) for t in ("incidents", "boundaries")]
-    return shared_path(spark, f"daily-panel/{hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]}")
+    return shared_path(spark, f"daily-panel/{_digest(inputs)}")
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily panel, built first if these inputs have none yet.
 
     Later calls, also of other sessions, read the stored rows and never the
-    incidents. A version counts only when it is complete, so a build that was
+    incidents. A build itself reads only incident files that no earlier build
+    counted. A version counts only when it is complete, so a build that was
     stopped is done again. Tables of earlier inputs are left for the operator's
     retention policy."""
     table = panel_table(spark, data_dir)
     if store.current_version(spark, table) is None:
-        store_panel(spark, panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir)), table)
+        count_new_files(spark, data_dir)
+        store_panel(spark, panel_from_counts(counted_days(spark, data_dir)), table)
     return store.read(spark, table, schemas.PANEL)
 
 
@@ -93,10 +140,8 @@ def store_panel(spark: SparkSession, rows: DataFrame, table: str) -> tuple[DataF
 
 def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw incidents to the stored gap-free panel (backfill, count, densify,
-    validate, replace atomically), read back."""
-    table = panel_table(spark, data_dir)
-    rows = panel_from(read_incidents(spark, data_dir), zone_index(spark, data_dir))
-    return store_panel(spark, rows, table)[0]
+    validate, replace atomically), read back. Unchanged inputs keep their panel."""
+    return build_panel(spark, data_dir)
 
 
 def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +157,8 @@ def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = spatial.backfill_areas(versions, zone_index(spark, data_dir))
     newest = (filled.groupBy("id", "updated_on", "gone", F.to_date("ts").alias("day")).agg(F.min("area").alias("area"))
               .groupBy("id").agg(F.max(F.struct("updated_on", "gone", "day", "area")).alias("v")).select("v.*"))
-    checkpoint_dir(spark)
-    daily = (newest.where(~F.col("gone") & F.col("day").isNotNull()).groupBy("day", "area")
-             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    bounds = daily.agg(F.min("day"), F.max("day")).first()
-    rows = panel.densify(daily, None if bounds[0] is None else tuple(bounds))
-    return store_panel(spark, rows, scratch_path(spark, "revised-panel"))[0]
+    daily = newest.where(~F.col("gone") & F.col("day").isNotNull()).groupBy("day", "area").agg(F.count(F.lit(1)).alias("n"))
+    return store_panel(spark, panel_from_counts(daily), scratch_path(spark, "revised-panel"))[0]
 
 
 def write_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +216,7 @@ def trailing_days(spark: SparkSession, data_dir: str, length: int = 365,
                   end: dt.date | None = None) -> DataFrame:
     """The last ``length`` days of the panel up to ``end`` (default: the last
     panel day), area '0' left out."""
-    p = build_panel(spark, data_dir) if end is None else build_panel(spark, data_dir)
+    p = build_panel(spark, data_dir)
     end = end or panel.last_day(p)
     if end is None:
         return p.limit(0)

@@ -100,6 +100,9 @@ PANEL = StructType([
 
 COUNTS = _schema(("day", DateType()), ("area", StringType()), ("n", LongType()))
 
+# Sparse counts per incident file; the file's name includes its size and time.
+FILE_COUNTS = _schema(("file", StringType()), ("day", DateType()), ("area", StringType()), ("n", LongType()))
+
 SCALER = _schema(("area", StringType()), ("pos", IntegerType()),
                  ("lo", DoubleType()), ("hi", DoubleType()))
 

@@ -118,6 +118,11 @@ def committed_folders(spark: SparkSession, table: str, prefix: str) -> list[str]
     return sorted(found)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark's ``_metadata.file_path`` spells it."""
+    return _fs(spark, path)[1].toUri().toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple:
     """(size, modification time) of every file under ``path``, to tell
     whether an input changed since it was last read."""

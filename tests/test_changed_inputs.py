@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelcast.operators import feed, quality, runs
+from panelcast.operators import feed, quality, runs, spatial
 from panelcast.plans import panel, zones
 from panelcast.sources import schemas, store
 
@@ -71,6 +72,46 @@ def test_overlapping_zones_stop_the_backfill_but_not_the_joins(spark, tmp_dir):
         zones.backfill_areas(spark, tmp_dir)
 
 
+def test_overlaps_of_random_rectangles_and_of_a_hole(spark):
+    draw = random.Random(5)
+    boxes = {}
+    for i in range(40):
+        x, y = draw.randrange(12), draw.randrange(12)
+        boxes[str(i)] = (x, y, x + draw.randint(1, 3), y + draw.randint(1, 3))
+    ring = lambda x0, y0, x1, y1: [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
+    shapes = {k: [ring(*b)] for k, b in boxes.items()}
+    # A ring-shaped zone, one that fills its hole and one that is larger than the hole.
+    shapes |= {"ring": [ring(50, 0, 60, 9), ring(52, 2, 55, 5)], "fills": [ring(52, 2, 55, 5)], "larger": [ring(53, 3, 56, 4)]}
+    rows = [(k, k, json.dumps({"type": "Polygon", "coordinates": rings})) for k, rings in shapes.items()]
+    parsed = spatial.zones(spark.createDataFrame(rows, "area_num_1 string, community string, geometry string"))
+    meet = lambda a, b: a[0] < b[2] and b[0] < a[2] and a[1] < b[3] and b[1] < a[3]
+    expected = {(i, j) for i, a in boxes.items() for j, b in boxes.items() if i != j and meet(a, b)}
+    expected |= {("ring", "larger"), ("larger", "ring"), ("fills", "larger"), ("larger", "fills")}
+    assert {(r.area, r.other) for r in quality.overlaps(parsed).collect()} == expected
+
+
+def test_only_new_files_are_counted(spark, tmp_dir):
+    folder = f"{tmp_dir}/some data"
+    table(spark, schemas.BOUNDARIES, [square("1", 0, 2), square("2", 2, 4)], f"{folder}/boundaries.parquet")
+    files = lambda: {f for f, *_ in store.fingerprint(spark, f"{folder}/incidents.parquet")}
+    read, seen = [], set()
+    for rows in ([incident(1, 0, x=1), incident(2, 2, "2")], [incident(3, 1, x=3), incident(3, 1, x=3)], []):
+        table(spark, schemas.INCIDENTS, rows, f"{folder}/incidents.parquet")
+        read.append(len(panel.count_new_files(spark, folder)))
+        assert read[-1] and not panel.count_new_files(spark, folder)
+        fresh, seen = files() - seen, files()
+        assert read[-1] <= len(fresh)
+    built = counts(panel.build_panel(spark, folder))
+    assert built == {(1, "1"): 1, (2, "2"): 2, (3, "2"): 1}
+    # Two jobs that count the same file at once store its counts twice.
+    store.append(spark.read.parquet(*store.committed_folders(spark, panel.ledger_of(spark, folder), "part=")), panel.ledger_of(spark, folder))
+    assert counts(panel.panel_from_counts(panel.counted_days(spark, folder))) == built
+    # A replaced file no longer counts.
+    make = spark.createDataFrame([tuple(incident(9, 0, "1").get(f.name) for f in schemas.INCIDENTS.fields)], schemas.INCIDENTS)
+    make.write.mode("overwrite").parquet(f"{folder}/incidents.parquet")
+    assert counts(panel.build_panel(spark, folder)) == {(1, "1"): 1}
+
+
 def test_unreadable_coordinates_are_a_bad_type(spark):
     rows = [square("1", 0, 2), square("2", 3, 4, [[3, 0], ["x", 0], [4, 1], [3, 0]])]
     full = [tuple(r.get(f.name) for f in schemas.BOUNDARIES.fields) for r in rows]
