@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import numeric_key_order
+from panelcast.functions.columns import GRAINS, numeric_key_order
 
 UNKNOWN_AREA = "0"
 
@@ -166,3 +166,13 @@ def check_panel(panel: DataFrame) -> DataFrame:
         F.struct(F.lit(k).alias("problem"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("rows"))
         for k in ("duplicate_key", "null_field", "bad_count")])).alias("p"))
     return stacked.select("p.*").where(F.col("rows") > 0)
+
+
+def whole_periods(panel: DataFrame, unit: str) -> DataFrame:
+    """The panel summed per period, ``day`` being its first day. ``unit`` is 'day',
+    'week' or 'month'; periods that the calendar covers only in part are left out."""
+    step = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAY", "month": "INTERVAL 1 MONTH"}[unit]
+    return (panel.groupBy(GRAINS[unit](F.col("day")).alias("start"), "area")
+            .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"))
+            .where(F.col("days") == F.datediff(F.col("start") + F.expr(step), F.col("start")))
+            .select(F.col("start").alias("day"), "area", "n"))

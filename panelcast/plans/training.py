@@ -13,10 +13,11 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators import features, forecaster, panel, runs, windows
+from panelcast.functions.columns import GRAINS
+from panelcast.operators import arima, features, forecaster, panel, runs, windows
 from panelcast.plans.panel import PANEL_CTES, build_panel, panel_table
 from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import store
@@ -226,6 +227,48 @@ def forecast_backtest(spark: SparkSession, data_dir: str, length: int = 7,
     return forecaster.horizon_errors(ahead, start, panel.valid_panel(p))
 
 
+# Other models and other time units.
+
+def area_arima(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
+    """An ARIMA and a seasonal ARIMA model of each area's own series, scored on
+    the test days of the training set beside the naive forecast."""
+    valid = panel.valid_panel(build_panel(spark, data_dir))
+    m = F.count(F.lit(1)).over(Window.partitionBy("area")) - length
+    place = F.row_number().over(Window.partitionBy("area").orderBy("day")) - 1
+    marked = valid.select("area", "day", "n", (place - length >= windows.fit_count(m)).alias("is_test"), m.alias("m"))
+    return arima.area_scores(marked.where("m > 0").drop("m"))
+
+
+UNIT_SCORES = ("time_unit string, n_test bigint, test_mae double, base_mae double, "
+               "mean_count double, relative_mae double")
+
+
+def time_unit_comparison(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
+    """The next-period model trained on daily, weekly and monthly counts.
+
+    Errors grow with the length of a period, so ``relative_mae`` divides them by
+    the mean count of the test periods. A unit whose series are too short for
+    training and testing has no scores."""
+    checkpoint_dir(spark)
+    spec, rows = features.Spec(length), []
+    valid = panel.valid_panel(build_panel(spark, data_dir))
+    for unit in GRAINS:
+        periods = panel.whole_periods(valid, unit).checkpoint()
+        frame = features.split_frame(periods, spec)
+        splits = {r["split"] for r in frame.select("split").distinct().collect()}
+        if not {"train", "test"} <= splits:
+            rows.append((unit, 0, None, None, None, None))
+            continue
+        fit, samples = forecaster.fit(frame, features.fit_scale(periods, spec), spec)
+        per_area = forecaster.predict_test(fit, samples).groupBy("area").agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y") - F.col("prediction"))).alias("mae"),
+            F.avg(F.abs(F.col("y") - F.col("x_last"))).alias("base"), F.avg("y").alias("count"))
+        n, mae, base, count = per_area.agg(F.sum("n"), F.avg("mae"), F.avg("base"), F.avg("count")).first()
+        samples.unpersist()
+        rows.append((unit, n or 0, mae, base, count, mae / count if count else None))
+    return spark.createDataFrame(rows, UNIT_SCORES)
+
+
 # Runs: training, registering and serving.
 
 def new_run_table(spark: SparkSession, data_dir: str) -> str:
