@@ -20,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that a model trained on the labels table does not reject."""
     everything = read_parquet(spark, table_path(data_dir, "documents"))
     model = toxicity.fit(everything, read_parquet(spark, table_path(data_dir, "labels")).filter(~toxicity.held_out("doc_id")))
-    return toxicity.score(docs, model, docs.columns).filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    name = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any column of the table
+    return toxicity.score(docs, model, docs.columns, name=name).filter(F.col(name) < toxicity.THRESHOLD).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -83,8 +83,9 @@ def phrases_of(items: pa.Table, window: int) -> Phrases:
     return Phrases(np.array(ids, np.int64), np.array(lengths, np.int64), terms)
 
 
-def _search_segment(phrases: Phrases, terms, begins, positions, slop: int):
-    """Pairs of a phrase's number and the sorted positions where it starts."""
+def _search_segment(phrases: Phrases, first, terms, begins, positions, slop: int):
+    """Pairs of a phrase's number and the sorted positions where it starts. All
+    its words stand in one document."""
     if not len(terms):
         return
     at = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
@@ -94,12 +95,14 @@ def _search_segment(phrases: Phrases, terms, begins, positions, slop: int):
         rarest_first = np.argsort(often[i], kind="stable")[: phrases.length[i]]
         starts = None
         for offset in rarest_first:
-            places = positions[begins[at[i, offset]]: begins[at[i, offset] + 1]] - offset
+            places = positions[begins[at[i, offset]]: begins[at[i, offset] + 1]]
             if starts is None:
-                starts = places
+                starts, doc = places - offset, np.searchsorted(first, places, "right")
                 continue
-            near = np.minimum(np.searchsorted(places, starts - slop), len(places) - 1)
-            starts = starts[np.abs(places[near] - starts) <= slop]
+            earliest = np.maximum(starts + offset - slop, first[doc - 1])
+            near = places[np.minimum(np.searchsorted(places, earliest), len(places) - 1)]
+            close = (near >= earliest) & (near <= starts + offset + slop) & (near < first[doc])
+            starts, doc = starts[close], doc[close]
             if not len(starts):
                 break
         if len(starts):
@@ -117,7 +120,7 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                 first, terms, begins, positions = (
                     batch[c][row].values.to_numpy() for c in ("first", "terms", "begins", "positions"))
                 found = [(phrases.item[i], s, s + phrases.length[i]) for phrases in [shared.value]
-                         for i, starts in _search_segment(phrases, terms.view(np.uint64), begins, positions, slop)
+                         for i, starts in _search_segment(phrases, first, terms.view(np.uint64), begins, positions, slop)
                          for s in starts.tolist()]
                 spans: list[list[int]] = []
                 for item, start, end in sorted(found):

@@ -145,8 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> ToxicityMode
     return train(found["text"].to_pylist(), found["toxic"].to_numpy() == 1)
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns of every row and ``toxicity``, from 0 to 1.
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text_col: str = "text", name: str = "toxicity") -> DataFrame:
+    """The ``keep`` columns of every row and ``name``, its toxicity from 0 to 1.
 
     The whole text is read. Null and empty texts get the score of a text in
     which nothing toxic is found."""
@@ -155,11 +155,11 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text_col: str
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             scores = pa.array([shared.value.score(t.as_py()) for t in batch["text to score"]], pa.float64())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), scores], [*keep, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), scores], [*keep, name])
 
     source = docs.select(*keep, F.col(text_col).cast("string").alias("text to score"))
     kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return source.mapInArrow(run, ", ".join([*kinds, "toxicity double"]))
+    return source.mapInArrow(run, ", ".join([*kinds, f"`{name}` double"]))
 
 
 def held_out(doc_id) -> Column:

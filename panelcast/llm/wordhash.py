@@ -86,15 +86,17 @@ class Words:
         return text, at
 
 
-_powers = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
+#: Bytes of text hashed at a time, so that long texts need no more memory than short ones.
+BLOCK = 1 << 18
 
 
-def _power_table(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers[name]) < n:
-        table = np.full(1 << (n - 1).bit_length(), base, U64)
-        table[0] = 1
-        _powers[name] = np.multiply.accumulate(table)
-    return _powers[name][:n]
+def _powers(base: int) -> np.ndarray:
+    table = np.full(BLOCK + LONG, base, U64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+_UP, _DOWN = _powers(BASE), _powers(INVERSE)
 
 
 def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
@@ -111,9 +113,13 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     inside[1:] = word_bytes[joined]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[0::2], edges[1::2]
-    sums = np.zeros(len(joined) + 1, U64)
-    np.cumsum(_VALUES[joined] * _power_table("up", BASE, len(joined)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power_table("down", INVERSE, len(joined))[start])
+    hashes, stop = np.empty(len(start), U64), np.minimum(end, start + LONG)
+    blocks = np.flatnonzero(np.diff(start // BLOCK, prepend=-1, append=-1))
+    for a, b in zip(blocks[:-1], blocks[1:]):
+        piece, at = joined[start[a]: stop[b - 1]], start[a:b] - start[a]
+        sums = np.zeros(len(piece) + 1, U64)
+        np.cumsum(_VALUES[piece] * _UP[: len(piece)], out=sums[1:])
+        hashes[a:b] = mix((sums[stop[a:b] - start[a]] - sums[at]) * _DOWN[at])
     for i in np.flatnonzero(end - start > LONG):
         hashes[i] = xxhash.xxh3_64_intdigest(LOWER[joined[start[i]: end[i]]].tobytes())
     return Words(hashes, np.searchsorted(start, origin), start, end, origin, joined)

@@ -46,3 +46,10 @@ def test_proximity_and_empty_tables(spark):
     assert hits(0) == set() and hits(1) == {1}
     assert [r.n_hit for r in contamination(docs, items.limit(0)).collect()] == [0, 0]
     assert contamination(docs.limit(0), items).collect() == []
+
+
+def test_proximity_stays_within_a_document(spark):
+    items = spark.createDataFrame([(1, "red fox jumps high", 0)], ITEMS)
+    rows = [(1, "it is red", ""), (2, "fox jumps high", ""), (3, "fox red fox jumps x high", "")]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    assert {r.doc_id for r in contamination(docs, items, slop=1).collect() if r.n_hit} == {3}
