@@ -74,7 +74,8 @@ def densify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts with their position by day, then area as text."""
-    return counts.sorted_counts(counts.daily_counts(read_incidents(spark, data_dir)))
+    checkpoint_dir(spark)  # The counts are used twice, for ranks and for offsets.
+    return counts.sorted_counts(counts.daily_counts(read_incidents(spark, data_dir)).checkpoint())
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
