@@ -5,11 +5,13 @@ before are encoded together: the symbols of all of them lie in one flat array,
 each round looks up every adjacent pair by binary search among the sorted pair
 keys, and merges each word's pair of lowest rank. Rounds go on with the words
 that still have a pair to merge. Ids of known words are kept per worker, within
-a fixed number of words.
+a fixed number of words. Words of over ``LONG_WORD`` bytes, such as encoded
+files, would take many rounds; a heap of their pairs merges them one by one.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ from panelcast.sources.tables import read_parquet, table_path
 #: How byte-level tokenizers of this family split text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 KNOWN_WORDS = 1 << 18
+LONG_WORD = 1000
 UNRANKED = np.iinfo(np.int32).max
 
 
@@ -71,6 +74,7 @@ class ByteBpe:
             raise ValueError("a merge uses a token that only a later merge makes")
         order = np.argsort(left * self.size + right)
         self.pairs, self.rank, self.made = (left * self.size + right)[order], rank[order].astype(np.int32), made
+        self.rank_of: dict[int, int] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -78,14 +82,42 @@ class ByteBpe:
         self.ids, self.count = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}, "ids": np.empty(0, np.int32), "count": np.empty(0, np.int64)}
+        return self.__dict__ | {"rank_of": {}, "known": {}, "ids": np.empty(0, np.int32), "count": np.empty(0, np.int64)}
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one word, whose symbols form a linked list."""
+        self.rank_of = self.rank_of or dict(zip(self.pairs.tolist(), self.rank.tolist()))
+        symbols, n = self.of_byte[np.frombuffer(word, np.uint8)].tolist(), len(word)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def rank(at: int) -> int | None:
+            return self.rank_of.get(symbols[at] * self.size + symbols[after[at]]) if after[at] < n else None
+
+        waiting = [(r, at) for at in range(n) if (r := rank(at)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            best, at = heapq.heappop(waiting)
+            if symbols[at] < 0 or rank(at) != best:
+                continue  # One of the two has merged with another since.
+            gone = after[at]
+            symbols[at], symbols[gone], after[at] = int(self.made[best]), -1, after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and (r := rank(left)) is not None:
+                    heapq.heappush(waiting, (r, left))
+        return np.array([s for s in symbols if s >= 0], np.int64)
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and each word's number of ids."""
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        done_symbols, done_words = [], []
+        for i in [i for i, w in enumerate(raw) if len(w) > LONG_WORD]:
+            done_symbols.append(self._merge_long(raw[i]))
+            done_words.append(np.full(len(done_symbols[-1]), i))
+            raw[i] = b""
         symbols = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
         word = np.repeat(np.arange(len(raw)), list(map(len, raw)))
-        done_symbols, done_words = [], []
         while len(symbols):
             key = symbols[:-1] * self.size + symbols[1:]
             at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)

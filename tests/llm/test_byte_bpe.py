@@ -17,7 +17,8 @@ def texts():
     draw = random.Random(2)
     # Made-up strings: odd white space, a control string in the text, long runs, any code points.
     odd = [None, "", " ", "a  b\n\n c \t", "it's WE'LL 123 45.6!!", "x<|endoftext|>y <|endoftext|>", "aaaaaaaaaaa" * 50,
-           "été Größe 漢字  \x85\x1c᠎.", "ab" * 20_000, "the cat " * 30_000]
+           "été Größe 漢字  \x85\x1c᠎.", "ab" * 20_000, "the cat " * 30_000,
+           "x " + "".join(draw.choices("etaoinshrdlu", k=400_000)) + " 漢字" * 3 + "漢字仮名" * 9_000, "=" * 5_001]
     some = [c for c in map(chr, range(0x3000)) if not "\ud800" <= c <= "\udfff"]
     odd += ["".join(draw.choices(some, k=60)) for _ in range(300)] + ["".join(draw.choices("the an\n'sre .", k=200)) for _ in range(200)]
     return odd + ["".join(a + b for a in some[i: i + 64] for b in " a") for i in range(0, len(some), 64)]
