@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import counts, feed, panel, quality
+from panelcast.operators import counts, feed, panel, quality, repeats
 from panelcast.session import checkpoint_dir
 from panelcast.sources.tables import read_incidents
 
@@ -55,6 +55,13 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.date_bounds(read_incidents(spark, data_dir))
 
 
+def near_repeats(spark: SparkSession, data_dir: str, distance: int = 1000, days: int = 14) -> DataFrame:
+    """Per offense category, how many incidents follow another one close by
+    within two weeks, a pattern that counts per area can't show."""
+    checkpoint_dir(spark)
+    return repeats.near_repeats(read_incidents(spark, data_dir), distance, days)
+
+
 def calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last incident day crossed with every
     reported area value, NULL and '0' included."""
@@ -228,3 +235,16 @@ CATEGORY_COUNTS_SQL = """
 SELECT area, upper(trim(primary_type)) AS category, COUNT(*) AS n
 FROM incidents GROUP BY ALL
 """
+
+NEAR_REPEATS_SQL = r"""
+WITH newest AS (
+  SELECT id, ts, upper(regexp_replace(primary_type, '^\s+|\s+$', '', 'g')) AS category, x_coordinate AS x, y_coordinate AS y
+  FROM incidents
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_on DESC NULLS LAST, ts NULLS LAST, category NULLS LAST, x NULLS LAST, y NULLS LAST) = 1),
+located AS (SELECT * FROM newest WHERE x IS NOT NULL AND y IS NOT NULL),
+repeated AS (
+  SELECT DISTINCT b.id FROM located a JOIN located b
+  ON a.category IS NOT DISTINCT FROM b.category AND a.ts <= b.ts AND a.ts >= b.ts - INTERVAL 14 DAY AND (a.ts < b.ts OR a.id < b.id)
+  AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 1000000)
+SELECT category, COUNT(*) AS n_incidents, COUNT(r.id) AS n_repeats
+FROM located l LEFT JOIN repeated r ON l.id = r.id GROUP BY category"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import GRAINS
-from panelcast.operators import arima, features, forecaster, panel, runs, windows
+from panelcast.operators import arima, features, forecaster, levels, panel, runs, windows
 from panelcast.plans.panel import PANEL_CTES, build_panel, panel_table
 from panelcast.session import checkpoint_dir, scratch_path
 from panelcast.sources import store
@@ -227,8 +227,26 @@ def forecast_backtest(spark: SparkSession, data_dir: str, length: int = 7,
     return forecaster.horizon_errors(ahead, start, panel.valid_panel(p))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
+    """Next-day forecasts of the validation and test days and of the day after
+    the panel, each with a range that held on 90 % of its area's validation days."""
+    entry = fitted_of(spark, data_dir, length)
+    fit, p = entry["fit"], entry["panel"]
+    rows = features.with_features(features.split_frame(panel.valid_panel(p), fit.spec), fit.scale, fit.spec)
+    seen = fit.predict(rows.where(F.col("split").isin("validation", "test"))).select("area", "day", "split", "y", "prediction")
+    ahead = forecaster.recursive_forecast(fit, windows.latest_window(p, length, panel.last_day(p)), 1).select(
+        "area", "day", F.lit("next").alias("split"), F.lit(None).cast("double").alias("y"), "prediction")
+    return forecaster.with_intervals(seen.unionByName(ahead).checkpoint())
+
+
 # Other models and other time units.
 
+def level_shifts(spark: SparkSession, data_dir: str, periods: int = 4, shortest: int = 365) -> DataFrame:
+    """Each area's history in periods of steady level, which tell how far back
+    training data still resembles the present."""
+    return levels.level_shifts(panel.valid_panel(build_panel(spark, data_dir)), periods, shortest)
+
+
 def area_arima(spark: SparkSession, data_dir: str, length: int = 7) -> DataFrame:
     """An ARIMA and a seasonal ARIMA model of each area's own series, scored on
     the test days of the training set beside the naive forecast."""
@@ -269,6 +287,26 @@ def time_unit_comparison(spark: SparkSession, data_dir: str, length: int = 7) ->
     return spark.createDataFrame(rows, UNIT_SCORES)
 
 
+def calendar_factor_comparison(spark: SparkSession, data_dir: str, length: int = 7, recent: int = 365) -> DataFrame:
+    """Whether weekday, season and holidays improve the next-day model, with all
+    train samples and with each area's last ``recent`` ones only. All four models
+    get the same validation and test samples."""
+    checkpoint_dir(spark)
+    frame = features.split_frame(panel.valid_panel(build_panel(spark, data_dir)), features.Spec(length))
+    n_train = F.count(F.when(F.col("split") == "train", 1)).over(Window.partitionBy("area"))
+    frame = frame.withColumn("age", n_train - F.col("idx")).checkpoint()
+    results = []
+    for history, used in (("full", frame), ("short", frame.where((F.col("split") != "train") | (F.col("age") <= recent)))):
+        for factors in ("none", "calendar"):
+            spec = features.Spec(length, calendar=factors == "calendar")
+            fit, rows = forecaster.fit(used.drop("age"), features.scale_of_samples(used, spec), spec)
+            scores = forecaster.errors_by_area(forecaster.predict_test(fit, rows)).where("area is null").first()
+            results.append((history, factors, rows.where(F.col("split") == "train").count(), scores["n_test"], scores["mae"],
+                            results[0][-1] if results else scores["naive"]))
+            rows.unpersist()
+    return spark.createDataFrame(results, "history string, factors string, n_train long, n_test long, test_mae double, base_mae double")
+
+
 # Runs: training, registering and serving.
 
 def new_run_table(spark: SparkSession, data_dir: str) -> str:

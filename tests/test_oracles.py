@@ -19,6 +19,7 @@ CASES = [
     (feed.null_profile, feed.NULL_PROFILE_SQL),
     (feed.arrival_lag_profile, feed.ARRIVAL_LAG_PROFILE_SQL),
     (feed.duplicate_ids, feed.DUPLICATE_IDS_SQL),
+    (feed.near_repeats, feed.NEAR_REPEATS_SQL),
     (feed.missing_area_points, feed.MISSING_AREA_POINTS_SQL),
     (zones.read_zones, zones.READ_BOUNDARIES_SQL),
     (zones.spatial_join_left, zones.SPATIAL_JOIN_LEFT_SQL),
