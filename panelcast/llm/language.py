@@ -107,11 +107,15 @@ def identify(pages: DataFrame, model: TextModel, id_col: str = "page_id", url_co
     """``id, lang, probability, declared`` for every row of ``pages``.
 
     A page without any evidence gets the language that its host, its domain or
-    all pages have most. Ties go to the first language in order of name."""
+    all pages have most. Ties go to the first language in order of name. A model
+    that knows no language leaves ``lang`` and ``probability`` null."""
     n, names = len(model.languages), F.array(*map(F.lit, model.languages))
     checkpoint_dir(pages.sparkSession)
     evidence = page_evidence(pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                                           F.col(html_col).cast("string").alias("html")), model).checkpoint()
+    if not n:
+        return evidence.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("lang"),
+                               F.lit(None).cast("double").alias("probability"), "declared")
     total = F.aggregate("evidence", F.lit(None).cast("double"), lambda a, x: F.greatest(a, x))
     weights = F.transform("evidence", lambda x: F.exp(x - total))
     share = lambda i: F.get("weights", F.lit(i)) / F.aggregate("weights", F.lit(0.0), lambda a, x: a + x)

@@ -26,3 +26,8 @@ def test_evidence_is_weighed(spark):
     assert sum(got[i].lang == n for i, n in enumerate(names)) >= 198
     assert {got[i].lang for i in (1000, 2000, 2002, 2003, 2004)} == {"de"}
     assert identify(spark.createDataFrame([], SCHEMA), model).collect() == []
+
+
+def test_no_known_language(spark):
+    pages = spark.createDataFrame([(1, "http://a.de/", '<html lang="de"><p>der die das', None, 0), (2, None, None, None, 0)], SCHEMA)
+    assert {tuple(r) for r in identify(pages, train([], [])).collect()} == {(1, None, None, "de"), (2, None, None, None)}
