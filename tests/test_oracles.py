@@ -25,6 +25,7 @@ CASES = [
     (zones.spatial_join_left, zones.SPATIAL_JOIN_LEFT_SQL),
     (zones.spatial_join_inner, zones.SPATIAL_JOIN_INNER_SQL),
     (zones.unlocated_incidents, zones.UNLOCATED_INCIDENTS_SQL),
+    (zones.update_from, zones.UPDATE_FROM_SQL),
     (panel.prepare_panel, panel.PREPARE_PANEL_SQL),
     (panel.valid_panel, panel.VALID_PANEL_SQL),
     (panel.drop_null_area, panel.DROP_NULL_AREA_SQL),

@@ -70,6 +70,23 @@ def test_backfill_keeps_known_areas(spark):
     assert out[0] == "0" and out[7] == "9" and out[5] == "2" and out[1] is None
 
 
+def test_repeated_ids_are_located_once(spark):
+    day = "timestamp_ntz'2024-01-0%d 00:00:00'"
+    # id, version, area, x, y: made-up deliveries of six incidents
+    rows = [(1, 1, None, 3, 3), (1, 1, None, 3, 3),          # exact repeat
+            (2, 1, None, 3, 3), (2, 2, None, 5, 2),          # moved later
+            (3, 2, None, 5, 2), (3, 2, None, 3, 3),          # two zones at once: the least key
+            (4, 1, None, 3, 3), (4, 2, None, 20, 20),        # the newest version lies nowhere
+            (5, 1, None, 3, 3), (5, 2, "7", 5, 2),           # only rows without an area are located
+            (6, 1, "7", 3, 3)]
+    sent = " union all ".join(
+        f"select {i}L as id, {day % v} as updated_on, {'null' if a is None else repr(a)} as area, '{y}' as lat, '{x}' as lon"
+        for i, v, a, x, y in rows)
+    index = spatial.build_zone_index(spatial.zones(boundaries(spark)))
+    got = [tuple(r) for r in spatial.located_ids(spark.sql(sent), index).collect()]
+    assert sorted(got) == [(1, "1"), (2, "2"), (3, "1"), (4, None), (5, "1")]
+
+
 def test_bad_geometry_type_fails(spark):
     import pytest
     bad = spark.createDataFrame([("1", "X", json.dumps({"type": "Point", "coordinates": [0, 0]}))],
