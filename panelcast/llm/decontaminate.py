@@ -32,6 +32,9 @@ INDEX = ("segment long, doc_ids array<long>, first array<int>, "
 HITS = "segment long, doc int, item_id long, start int, end int"
 #: Text per segment. Larger segments repeat fewer terms and need more memory to build.
 SEGMENT_BYTES = 4 << 20
+#: Encoded size of the stored segments that are written or read at a time. By default Parquet first
+#: looks at the size after 100 rows, and 100 segments fill several hundred megabytes in every task.
+ROW_GROUP = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Phrase words that one search holds in each task; more go in further searches.
 WORDS_PER_SEARCH = 1_000_000
 
@@ -158,7 +161,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     folder = scratch_path(spark, "positional-index")
     build_index(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-                ).write.parquet(folder)
+                ).write.options(**ROW_GROUP).parquet(folder)
     index = spark.read.schema(INDEX).parquet(folder)
     items = items.select(F.col(item_id_col).cast("long").alias("id"),
                          F.col(item_text_col).cast("string").alias("text")).dropna()

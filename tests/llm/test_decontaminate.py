@@ -1,6 +1,10 @@
+import glob
 import random
 import re
 
+import pyarrow.parquet as pq
+
+from panelcast.llm import decontaminate
 from panelcast.llm.decontaminate import contamination
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id int"
@@ -53,3 +57,13 @@ def test_proximity_stays_within_a_document(spark):
     rows = [(1, "it is red", ""), (2, "fox jumps high", ""), (3, "fox red fox jumps x high", "")]
     docs = spark.createDataFrame(rows, DOCS).coalesce(1)
     assert {r.doc_id for r in contamination(docs, items, slop=1).collect() if r.n_hit} == {3}
+
+
+def test_stored_segments_are_read_few_at_a_time(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(decontaminate, "scratch_path", lambda spark, name: f"{tmp_dir}/{name}")
+    docs = spark.range(0, 6, 1, 1).selectExpr("id as doc_id", "array_join(transform(sequence(1, 500000), i -> hex(i * 7919L + id)), ' ') as text")
+    items = spark.createDataFrame([(1, "no such words")], "item_id long, text string")
+    assert contamination(docs, items).count() == 6
+    stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{tmp_dir}/positional-index/*.parquet")]
+    sizes = [m.row_group(i).total_byte_size for m in stored for i in range(m.num_row_groups)]
+    assert sum(sizes) > 24 << 20 and max(sizes) < 16 << 20
