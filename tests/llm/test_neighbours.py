@@ -42,3 +42,10 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0, ""), (1, [2.0, 1.0], 0, ""), (2, [-1.0, 0.0], 0, "")], SCHEMA)
     assert [tuple(r) for r in nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 2, -1.0)]
     assert nearest(few.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize("n", [60, 500])
+def test_every_query_gets_k_neighbours(spark, n):
+    points = np.random.default_rng(8).normal(size=(n, 16)).tolist()
+    got = nearest(spark.createDataFrame([(i, p, 1, "x") for i, p in enumerate(points)], SCHEMA), F.col("vec_id") % 20 == 0)
+    assert {r["query_id"]: r["count"] for r in got.groupBy("query_id").count().collect()} == {q: 20 for q in range(0, n, 20)}
