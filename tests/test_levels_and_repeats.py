@@ -56,6 +56,13 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
     assert repeats.near_repeats(incidents.limit(0)).count() == 0
 
 
+def test_incidents_are_looked_up_in_few_tiles(spark):
+    rows = spark.range(4000).selectExpr("id", "id * 7919 % 600 as span", "id * 104729 % 150000 as x", "id * 15485863 % 180000 as y")
+    reached = repeats.reached_tiles(rows, 1000)
+    assert 4000 < reached.count() < 4 * 4000
+    assert reached.select("id").distinct().count() == 4000
+
+
 def test_range_holds_on_enough_validation_days(spark):
     start = dt.date(2024, 1, 1)
     rows = [("1", start + dt.timedelta(i), "validation", float(i), 0.0) for i in range(10)]
