@@ -108,3 +108,12 @@ def test_the_first_trees_predict_as_a_shorter_fit(weekly):
     cut = forecaster.first_trees(long, 3)
     predict = lambda model: [r.prediction for r in model.transform(rows).orderBy("area", "day").select("prediction").collect()]
     assert cut.getNumTrees == 3 and predict(cut) == predict(short) != predict(long)
+
+
+def test_samples_are_dealt_evenly(weekly):
+    """Series of one short panel reach many tasks, with the windows that plain cutting gives."""
+    frame = features.split_frame(weekly, features.Spec(7))
+    sizes = [r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 3 and sum(sizes) == 5 * 393
+    plain = windows.assign_splits(windows.lookback_windows(weekly, 7)).select("area", "day", "idx", "y", F.col("x").alias("window"), "split")
+    assert sorted(frame.collect()) == sorted(plain.collect())
