@@ -155,3 +155,13 @@ def test_boundary_problems(spark):
         ("9", "duplicate_key", None),
         ("A", "overlap", "B"), ("B", "overlap", "A"),
     }
+
+
+def test_rows_with_an_area_need_no_readable_coordinates(spark):
+    square = '{"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}'
+    index = spatial.build_zone_index(spatial.zones(spark.createDataFrame(
+        [("4", "SQUARE", square)], "area_num_1 string, community string, geometry string")))
+    rows = spark.createDataFrame([(1, "9", 1.0), (2, None, 1.0), (3, None, 2.0), (4, None, None)], "id int, area string, at double")
+    read = F.when(F.col("area").isNull(), F.col("at")).otherwise(F.raise_error(F.lit("read in vain")).cast("double"))
+    found = spatial.locate(rows, index, read, read, when=F.col("area").isNull()).select("id", "zones.area").collect()
+    assert sorted(map(tuple, found)) == [(1, []), (2, ["4"]), (3, []), (4, [])]
