@@ -34,6 +34,8 @@ SHARDS = ("shard long, first_key long, last_key long, n_ids long, id_bytes int,
 #: Keys per pilot value. Fewer make the index larger and quicker to build.
 GROUP = 4
 KNOWN_WORDS = 1 << 20
+#: Stands between words that are encoded together, and how many those are.
+MARK, LINE = "\x1f", 20
 #: Stands for a missing document id, below every real one.
 NO_KEY = np.iinfo(np.int64).min
 
@@ -124,23 +126,40 @@ class WordTokenizer:
             if self.library.encode(probe, add_special_tokens=False).ids != apart:
                 raise ValueError("this tokenizer's ids depend on the white space between words")
         self.id_bytes = 2 if self.library.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        self.mark = self.library.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
 
     def __reduce__(self):
         return WordTokenizer, (self.spec,)
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. The library takes half as long for a few words in
+        one text as for each alone, so they are joined with a mark after each and
+        cut apart at its id. Where that id isn't found once per word, because a word
+        holds it or the mark has none of its own, each word is encoded alone."""
+        kind = f"<u{self.id_bytes}"
+        lines = [f" {MARK} ".join(words[i: i + LINE]) + f" {MARK}" for i in range(0, len(words), LINE)]
+        if len(self.mark) == 1 and "".join(lines).count(MARK) == len(words):
+            found = self.library.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.array([i for line in found for i in line.ids], kind)
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(ends) == len(words):
+                data, size = ids.tobytes(), self.id_bytes
+                begins = np.concatenate([[0], ends[:-1] + 1])
+                return [data[a:b] for a, b in zip((begins * size).tolist(), (ends * size).tolist())]
+        return [np.array(found.ids, kind).tobytes() for found in self.library.encode_batch_fast(words, add_special_tokens=False)]
+
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {"": b""}
             new = set().union(*split)
-        kind, words = f"<u{self.id_bytes}", list(new)
+        words = list(new)
         for i in range(0, len(words), 5000):
             part = words[i: i + 5000]
-            for word, found in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, kind).tobytes()
-        end = np.array([end_id], kind).tobytes()
+            self.known.update(zip(part, self._encode_words(part)))
+        end = np.array([end_id], f"<u{self.id_bytes}").tobytes()
         return [b"".join(map(self.known.__getitem__, s)) + end for s in split]
 
 

@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
-from panelcast.llm.token_files import build_hash, fetch, find, read_back, write_shards
+from panelcast.llm.token_files import MARK, WordTokenizer, build_hash, fetch, find, read_back, write_shards
 from panelcast.session import scratch_path
 from tokenizers import Tokenizer
 
@@ -46,3 +46,24 @@ def test_repeated_and_missing_ids_and_empty_table(spark, path):
     assert got == [(0, None, 2), (2, -3, 1), (3, 5, 3), (6, 5, 3), (9, 5, 2)]
     empty = write_shards(docs.limit(0), scratch_path(spark, "test-token-files"), path, 1)
     assert read_back(empty).collect() == []
+
+
+def test_words_encoded_together_have_their_own_ids(path):
+    with open(path, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    library, handed = tokenizer.library, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    def ids(text):
+        return np.array(library.encode(text, add_special_tokens=False).ids + [1], "<u2").tobytes()
+
+    tokenizer.library = Recorder()
+    plain = " ".join(f"w{i}, ́x{i}\t'{i}'s" for i in range(500)) + " \x0b <|endoftext|>a"
+    assert tokenizer.encode([plain, None], 1) == [ids(plain), ids("")]
+    assert len(handed) < 100
+    marked = f"a{MARK} {MARK} {MARK}{MARK}b c"
+    assert tokenizer.encode([marked], 1) == [ids(marked)]
