null_profile: each column's values are counted in tasks of their own

Symptom: null_profile spilled to disk when the incident table had over a gigabyte.
Evidence: one map task held the distinct values of all 22 columns, each beside its column's name: 201 MB for a file of 11 MB.
Fix: each column is now scanned on its own, so a task holds one column's values, and a number stands for the column's name.
Effect: at 1 GB of input CPU 921 -> 436 s, shuffle 1.24 -> 1.25 GB, spill 0.85 -> 0.00 GB, read 0.92 -> 0.94 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 940 -> 638 MB; at 6 GB of input CPU 4324 -> 1692 s, shuffle 6.84 -> 7.40 GB, spill 5.64 -> 0.00 GB, read 5.52 -> 5.64 GB, longest task 77 -> 5 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 822 -> 480 s, shuffle 1.24 -> 1.25 GB, spill 0.85 -> 0.00 GB, read 0.92 -> 0.94 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 940 -> 638 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,20 @@ MICROS_PER_DAY = 86_400 * 1_000_000
 def null_profile(df: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values per column.
 
-    The table is unpivoted to (column_name, value) and aggregated by column;
-    Spark deduplicates (column, value) pairs before counting them, partially
-    on the map side, so no column's values are gathered in one task.
+    Every column is read in tasks of its own, so a task holds the distinct
+    values of one column and not those of the whole table. Equal values are
+    counted together, partially on the map side, before columns are summed up,
+    so no column's values are gathered in one task. Until then a number stands
+    for the column's name, which would take room beside every value.
     """
-    cols = df.columns
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = as_text.unpivot([], cols, "column_name", "value")
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).cast("long").alias("n_null"),
-        F.countDistinct("value").cast("long").alias("n_distinct"),
-    )
+    values = reduce(DataFrame.union, [
+        df.select(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)])
+    counted = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("column").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+    ).select(F.get(F.array(*map(F.lit, df.columns)), F.col("column")).alias("column_name"), "n_rows", "n_null", "n_distinct")
 
 
 def arrival_lag_profile(incidents: DataFrame, late_days: int = 7) -> DataFrame:

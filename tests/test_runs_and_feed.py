@@ -2,11 +2,12 @@
 small hand-made tables."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import feed, panel, runs
+from panelcast.operators import feed, panel, quality, runs
 from panelcast.sources import schemas
 
 T0 = dt.datetime(2025, 1, 1)
@@ -83,6 +84,16 @@ def test_dedupe_keeps_latest_version(spark):
     assert [(r["id"], r["n_rows"], r["n_versions"], r["n_areas"]) for r in dup] == [(1, 3, 2, 1)]
 
 
+def test_null_profile_holds_one_column_in_a_task(spark, tmp_dir, capsys):
+    rows = [(1, "a", None), (1, "", None), (2, None, None), (2, "NaN", None), (2, "a", None)]
+    spark.createDataFrame(rows, "id long, lat string, ward int").write.parquet(f"{tmp_dir}/t")
+    stored = spark.read.parquet(f"{tmp_dir}/t")
+    assert sorted(map(tuple, quality.null_profile(stored).collect())) == [("id", 5, 0, 2), ("lat", 5, 1, 3), ("ward", 5, 5, 0)]
+    assert quality.null_profile(stored.limit(0)).collect() == []
+    quality.null_profile(stored).explain()
+    assert sorted(re.findall(r"ReadSchema: struct<(.*?)>", capsys.readouterr().out)) == ["id:bigint", "lat:string", "ward:int"]
+
+
 def revision_rows(spark, rows):
     full = []
     for r in rows:
