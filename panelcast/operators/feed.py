duplicate_ids: versions of an incident are compared by digest

Symptom: duplicate_ids shuffled four and a half times as much as it read.
Evidence: every whole row was shuffled, and three rows for each, though few incidents are delivered twice: 416 MB for 0.09 GB.
Fix: rows are first counted by id, area, update time and a 128-bit SHA-256 digest of all other columns; only those are shuffled, and nothing is broadcast or joined.
Effect: at 1 GB of input CPU 392 -> 306 s, shuffle 4.17 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 1994 -> 1220 s, shuffle 25.06 -> 7.01 GB, spill 21.14 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 919 -> 705 MB; with hot keys, at 1 GB of input CPU 522 -> 348 s, shuffle 4.68 -> 1.16 GB, spill 3.66 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 1174 -> 369 MB.

@@ -8,18 +8,31 @@ sorted group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits of SHA-256 that tell rows apart by ``columns``. The values are
+    followed by their lengths, -1 for NULL, so no two rows read the same."""
+    text = [F.col(c).cast("string") for c in columns]
+    lengths = [F.coalesce(F.octet_length(t), F.lit(-1)).cast("string") for t in text]
+    return F.substring(F.unhex(F.sha2(F.concat_ws(",", *text, *lengths), 256)), 1, 16)
+
+
 def duplicate_ids(incidents: DataFrame) -> DataFrame:
     """Ids delivered more than once: rows, distinct versions (whole rows,
-    NULLs equal), distinct non-NULL areas, first and last update."""
-    whole_row = F.struct(*[F.col(c) for c in incidents.columns])
-    return (incidents.groupBy("id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.countDistinct(whole_row).cast("long").alias("n_versions"),
-        F.countDistinct("area").cast("long").alias("n_areas"),
+    NULLs equal), distinct non-NULL areas, first and last update.
+
+    Versions are told apart by a digest of their other columns, so that the
+    wide rows of incidents delivered once need not be shuffled."""
+    own = ["id", "area", "updated_on"]
+    rest = _digest([c for c in incidents.columns if c not in own]).alias("rest")
+    versions = incidents.select(*own, rest).groupBy(*own, "rest").agg(F.count(F.lit(1)).alias("n"))
+    return (versions.groupBy("id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.countDistinct("area").alias("n_areas"),
         F.min("updated_on").alias("first_update"),
         F.max("updated_on").alias("last_update"),
     ).where(F.col("n_rows") >= 2))

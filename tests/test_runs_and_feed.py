@@ -84,6 +84,20 @@ def test_dedupe_keeps_latest_version(spark):
     assert [(r["id"], r["n_rows"], r["n_versions"], r["n_areas"]) for r in dup] == [(1, 3, 2, 1)]
 
 
+def test_duplicate_ids_shuffles_no_whole_rows(spark, capsys):
+    t = dt.datetime(2024, 1, 1)
+    places = [("1", None), (None, "1"), ("1", ""), ("", "1"), ("1,", None), (None, None), (None, None)]
+    inc = incident(spark, [dict(id=1, ts=t, updated_on=t, area="", lat=lat, lon=lon) for lat, lon in places]
+                   + [dict(id=2, ts=t + dt.timedelta(microseconds=i), updated_on=t + dt.timedelta(days=i)) for i in range(2)]
+                   + [dict(id=None, ts=t, updated_on=t, area="3")] * 2 + [dict(id=3, ts=t, updated_on=t, area="3")])
+    out = feed.duplicate_ids(inc)
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        (1, 7, 6, 1, t, t), (2, 2, 2, 0, t, t + dt.timedelta(days=1)), (None, 2, 1, 1, t, t)]
+    feed.duplicate_ids(inc).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", " ".join(keys))) == {"id", "area", "updated_on", "rest"}
+
+
 def test_null_profile_holds_one_column_in_a_task(spark, tmp_dir, capsys):
     rows = [(1, "a", None), (1, "", None), (2, None, None), (2, "NaN", None), (2, "a", None)]
     spark.createDataFrame(rows, "id long, lat string, ward int").write.parquet(f"{tmp_dir}/t")
