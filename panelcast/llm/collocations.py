@@ -149,8 +149,12 @@ def spell_phrases(texts: DataFrame, longest: int, frequent: Proposed) -> DataFra
                     text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
                     yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(np.zeros(batch.num_rows, np.int32)),
                                                       pa.array([""] * batch.num_rows), pa.array(np.diff(words.first).astype(np.int64))], names)
+                if length > 1:  # A frequent phrase has frequent parts.
+                    there = there & parts[:-1] & parts[1:]
                 where = np.flatnonzero(there)
                 where = where[shared.value.has(keys[where])]
+                parts = np.zeros(len(keys), bool)
+                parts[where] = True
                 _, first, n = np.unique(keys[where], return_index=True, return_counts=True)
                 where = where[first]
                 sizes = at[where + length] - 1 - at[where]

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from panelcast.llm import collocations as module
 from panelcast.llm.collocations import collocations
@@ -56,3 +58,14 @@ def test_empty_table_and_products_beyond_64_bits(spark):
                                    "lang string, length int, phrase string, n long")
     row = module.weakest_cuts(counts, 2).first()
     assert row["score"] == 10**6 * (many - 7) ** 2 // (many * (many + 5))
+
+
+def test_phrases_with_a_rare_word_are_not_spelled(spark):
+    """Even if their own bit is set, as it is by chance when the table fills up."""
+    _, keys, _, _ = next(module.phrases(pa.record_batch({"text": ["rare"], "lang_hash": [7]}), 1))
+    bit = int(keys[0]) >> (64 - module.TABLE_BITS)
+    table = np.full(1 << (module.TABLE_BITS - 3), 255, np.uint8)
+    table[bit >> 3] ^= 1 << (bit & 7)
+    texts = spark.createDataFrame([("rare thing again", "en", 7), ("", "en", 7)], "text string, lang string, lang_hash long")
+    rows = module.spell_phrases(texts, 3, module.Proposed(table)).filter("length > 0").collect()
+    assert {r["phrase"] for r in rows} == {"thing", "again", "thing again"}
