@@ -186,14 +186,14 @@ def weakest_cuts(counts: DataFrame, longest: int) -> DataFrame:
             .select("lang", "length", "phrase", "a", "cut.l", "cut.r", "cut.score"))
 
 
-def without_fragments(candidates: DataFrame, share: int) -> DataFrame:
-    """Candidates but those inside a longer one that makes up ``share`` percent
-    of their occurrences or more."""
+def without_fragments(candidates: DataFrame, counts: DataFrame, share: int) -> DataFrame:
+    """Candidates but those inside a longer phrase of ``counts`` that makes up
+    ``share`` percent of their occurrences or more."""
     words = F.split("phrase", " ")
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("length") - 1), lambda n: F.transform(
         F.sequence(F.lit(1), F.col("length") - n + 1), lambda i: F.array_join(F.slice(words, i, n), " "))))
-    longer = (candidates.filter("length > 2").select("lang", F.explode(inner).alias("phrase"), "a")
-              .groupBy("lang", "phrase").agg(F.max("a").alias("within")))
+    longer = (counts.filter("length > 2").select("lang", F.explode(inner).alias("phrase"), "n")
+              .groupBy("lang", "phrase").agg(F.max("n").alias("within")))
     return (candidates.join(longer, ["lang", "phrase"], "left")
             .filter(F.coalesce(F.col("within") * 100 < F.col("a") * share, F.lit(True))).drop("within"))
 
@@ -214,7 +214,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     folder = scratch_path(docs.sparkSession, "collocations")
     frequent = frequent_keys(texts, longest, least, folder)
     counts = stored(spell_phrases(texts, longest, frequent).filter((F.col("n") >= least) | (F.col("length") == 0)), f"{folder}/counts")
-    best = without_fragments(weakest_cuts(counts, longest), share)
+    best = without_fragments(weakest_cuts(counts, longest), counts, share)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     total = counts.filter("length = 0").select("lang", "n")

@@ -69,3 +69,9 @@ def test_phrases_with_a_rare_word_are_not_spelled(spark):
     texts = spark.createDataFrame([("rare thing again", "en", 7), ("", "en", 7)], "text string, lang string, lang_hash long")
     rows = module.spell_phrases(texts, 3, module.Proposed(table)).filter("length > 0").collect()
     assert {r["phrase"] for r in rows} == {"thing", "again", "thing again"}
+
+
+def test_phrases_are_scored_once(spark, capsys):
+    """Joined with the counts of two parts, with longer phrases and with the totals."""
+    collocations(spark.createDataFrame([("a b c " * 20, "en", "x", 1)], SCHEMA)).explain()
+    assert len(re.findall(r"Join \[", capsys.readouterr().out)) == 4
